@@ -32,10 +32,13 @@ def with_context_words(df: DataFrame, ngram: str = "ngram") -> DataFrame:
     return df.withColumn("w1", context_w1(ngram)).withColumn("w2", context_w2(ngram))
 
 
-def context_order(*tie_breakers: str) -> list[Column]:
-    """Sort keys: w1, w2 ascending (nulls first), p descending, ngram, then extras."""
-    return [F.col("w1").asc_nulls_first(), F.col("w2").asc_nulls_first(),
-            F.col("p").desc_nulls_last(), F.col("ngram").asc()] + [F.col(c).asc() for c in tie_breakers]
+def context_order(*tie_breakers: str, context_size: int = 2) -> list[Column]:
+    """Sort keys: w1, w2 ascending (nulls first), p descending, ngram, then extras.
+
+    With ``context_size=1`` (bigrams listed by their first word) w2 is left out.
+    """
+    context = [F.col("w1").asc_nulls_first(), F.col("w2").asc_nulls_first()][:context_size]
+    return context + [F.col("p").desc_nulls_last(), F.col("ngram").asc()] + [F.col(c).asc() for c in tie_breakers]
 
 
 def order_by_context(scored: DataFrame, *tie_breakers: str) -> DataFrame:

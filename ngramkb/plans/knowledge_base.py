@@ -53,21 +53,22 @@ def estimate_from_records(records: DataFrame, run_dir: str) -> Estimate:
 
 
 def publish(scored: DataFrame, out_dir: str, *, tie_breakers: tuple[str, ...] = (),
-            keep: tuple[str, ...] = (), text_name: str = "knowledge_base",
-            table_name: str = "ordered") -> DataFrame:
+            keep: tuple[str, ...] = (), context_size: int = 2,
+            text_name: str = "knowledge_base", table_name: str = "ordered") -> DataFrame:
     """Order scored n-grams by context and publish them.
 
     Writes ``ngram TAB p_text`` lines to ``out_dir/text_name`` (part files in
     name order are in position order) and the positioned rows
     ``(position, *keep, ngram, w1, w2, p, p_text)`` as Parquet to
     ``out_dir/table_name``; returns the latter. Fails if either exists.
+    ``context_size`` is the number of leading words that form the context.
     """
     text_path, table_path = f"{out_dir}/{text_name}", f"{out_dir}/{table_name}"
     for path in (text_path, table_path):
         if storage.exists(scored.sparkSession, path):
             raise FileExistsError(f"output folder already exists: {path}")
     rows = format_probability(with_context_words(scored.select(*keep, "ngram", "p")))
-    with numbered(rows, context_order(*tie_breakers)) as ordered:
+    with numbered(rows, context_order(*tie_breakers, context_size=context_size)) as ordered:
         write_lines(ordered.select(F.concat_ws("\t", "ngram", "p_text").alias("value")), text_path)
         ordered.write.mode("errorifexists").parquet(table_path)
     return scored.sparkSession.read.parquet(table_path)
