@@ -1,0 +1,106 @@
+"""A stored snapshot of half counts that corpus batches are merged into.
+
+Layout under the snapshot folder::
+
+    v000000/            Parquet (ngram, r1, r2, in_snapshot, in_corpus)
+    v000000.commit      marker naming the batches merged so far
+    v000001/ ...
+
+A version becomes current only when its ``.commit`` marker is created, after
+its Parquet write committed. Creating the marker is the single atomic step of
+a merge: a merge that fails before it leaves the previous version current, and
+a version folder without a marker is never read. Each batch carries an id;
+merging an id that the current version already holds changes nothing.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ngramkb.sources import storage
+
+SNAPSHOT_COLUMNS = ("ngram", "r1", "r2", "in_snapshot", "in_corpus")
+
+
+def _version_name(n: int) -> str:
+    return f"v{n:06d}"
+
+
+class CountSnapshot:
+    """Versioned half counts in a shared folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _committed_versions(self) -> list[int]:
+        names = storage.list_children(self.spark, self.root)
+        return sorted(int(n[1:7]) for n in names if n.endswith(".commit") and n.startswith("v"))
+
+    def current_version(self) -> int | None:
+        versions = self._committed_versions()
+        return versions[-1] if versions else None
+
+    def _marker(self, n: int) -> dict:
+        return json.loads(storage.read_marker(self.spark, f"{self.root}/{_version_name(n)}.commit"))
+
+    def batches(self) -> list[str]:
+        n = self.current_version()
+        return [] if n is None else list(self._marker(n)["batches"])
+
+    def read(self) -> DataFrame:
+        """The current snapshot rows."""
+        n = self.current_version()
+        if n is None:
+            raise FileNotFoundError(f"no committed snapshot under {self.root}")
+        return self.spark.read.parquet(f"{self.root}/{_version_name(n)}")
+
+    def _next_free(self) -> int:
+        names = storage.list_children(self.spark, self.root)
+        used = [int(n[1:7]) for n in names if n.startswith("v") and n[1:7].isdigit()]
+        return max(used, default=-1) + 1
+
+    def _commit(self, rows: DataFrame, batches: list[str]) -> DataFrame:
+        n = self._next_free()
+        path = f"{self.root}/{_version_name(n)}"
+        rows.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists").parquet(path)
+        storage.write_marker(self.spark, f"{path}.commit", json.dumps({"batches": batches}))
+        return self.spark.read.parquet(path)
+
+    def initialize(self, counts: DataFrame, batch_id: str = "initial") -> DataFrame:
+        """Store ``(ngram, r1, r2)`` rows as the first version, summed per n-gram."""
+        if self.current_version() is not None:
+            raise FileExistsError(f"snapshot already initialized under {self.root}")
+        rows = (counts.groupBy("ngram")
+                .agg(F.sum("r1").alias("r1"), F.sum("r2").alias("r2"))
+                .withColumn("in_snapshot", F.lit(True))
+                .withColumn("in_corpus", F.lit(False)))
+        return self._commit(rows, [batch_id])
+
+    def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
+        """Add a batch's ``(ngram, r1, r2)`` counts; returns the new current rows.
+
+        A batch id already merged returns the current rows unchanged.
+        """
+        if batch_id in self.batches():
+            return self.read()
+        merged = merge_into_snapshot(self.read(), batch)
+        return self._commit(merged, self.batches() + [batch_id])
+
+
+def merge_into_snapshot(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per n-gram of either input: counts summed, provenance flags or-ed.
+
+    ``in_snapshot`` marks n-grams of the base snapshot and ``in_corpus`` those
+    of any merged corpus batch, so merging a corpus in pieces gives the same
+    rows as merging it at once.
+    """
+    base = snapshot.select(*SNAPSHOT_COLUMNS)
+    add = batch.select("ngram", "r1", "r2", F.lit(False).alias("in_snapshot"), F.lit(True).alias("in_corpus"))
+    return (base.unionByName(add)
+            .groupBy("ngram")
+            .agg(F.sum("r1").alias("r1"), F.sum("r2").alias("r2"),
+                 F.bool_or("in_snapshot").alias("in_snapshot"), F.bool_or("in_corpus").alias("in_corpus")))
