@@ -18,8 +18,11 @@ from ngramkb.runtime import bounded_broadcast
 FEED_OUTPUT = ("ingest_time", "source", "row_id", "ngram", "year", "occurrences", "pages", "books", "reason")
 
 
-def validate_feed_lines(feed: DataFrame) -> DataFrame:
-    """One row per feed row: typed columns for valid lines, a reason for the rest."""
+def validate_feed_lines(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per feed row: typed columns for valid lines, a reason for the rest.
+
+    Columns named in ``keep`` are passed through after the output columns.
+    """
     f = tab_fields("line")
     count = strict_long(field(f, 3))
     reason = (F.when(F.col("line").isNull(), "null_line")
@@ -34,6 +37,7 @@ def validate_feed_lines(feed: DataFrame) -> DataFrame:
         F.when(ok, strict_long(field(f, 4))).alias("pages"),
         F.when(ok, strict_long(field(f, 5))).alias("books"),
         reason.alias("reason"),
+        *keep,
     )
 
 
@@ -51,16 +55,6 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
                     F.col("_first.ingest_time").alias("first_ingest"), "deliveries"))
 
 
-def counted_records(feed: DataFrame) -> DataFrame:
-    """First deliveries of valid lines: ``(source, row_id, event_time, first_ingest, ngram, occurrences)``."""
-    first = first_deliveries(feed)
-    typed = validate_feed_lines(first.withColumn("ingest_time", F.col("first_ingest")))
-    return (typed.where(F.col("reason").isNull())
-            .join(first.select("source", "row_id", "event_time"), ["source", "row_id"])
-            .select("source", "row_id", "event_time", F.col("ingest_time").alias("first_ingest"),
-                    "ngram", "occurrences"))
-
-
 def exact_group_quantile(values: DataFrame, keys: list[str], value: str, q: float,
                          accuracy: int = 10_000) -> DataFrame:
     """``(*keys, quantile)``: per group the smallest v with at least ``q`` of values <= v.

@@ -1,0 +1,102 @@
+"""Exactly-once tables fed by streaming micro-batches.
+
+A :class:`Changelog` stores each micro-batch's rows in a folder of its own,
+named by batch id. A batch replayed after a restart finds its folder committed
+and is skipped; an attempt that stopped half way is left aside and written
+again under a new name. Readers see committed batches only.
+
+Tables kept this way are read either whole (appended facts) or by key, taking
+each key's row from its latest batch (an update-mode aggregation writes the
+new value of every key it touched).
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ngramkb.sources import storage
+
+
+def _batch_prefix(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}"
+
+
+class Changelog:
+    """Per-batch Parquet folders under ``root``, one committed copy per batch id."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def committed(self) -> dict[int, str]:
+        """Batch id -> folder of its committed copy."""
+        out: dict[int, str] = {}
+        for name in storage.list_children(self.spark, self.root):
+            if not name.startswith("batch-"):
+                continue
+            batch_id = int(name[6:18])
+            path = f"{self.root}/{name}"
+            if batch_id not in out and storage.is_committed(self.spark, path):
+                out[batch_id] = path
+        return out
+
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store one batch's rows; False when the batch was already stored."""
+        if batch_id in self.committed():
+            return False
+        path = f"{self.root}/{_batch_prefix(batch_id)}.{uuid.uuid4().hex[:8]}"
+        rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
+        return True
+
+    def read_all(self, schema: str | None = None) -> DataFrame:
+        """All committed rows, with the ``_batch`` they came from."""
+        paths = sorted(self.committed().values())
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"no committed batch under {self.root}")
+            return self.spark.createDataFrame([], f"{schema}, _batch bigint")
+        return self.spark.read.parquet(*paths)
+
+    def read_latest(self, keys: list[str], schema: str | None = None) -> DataFrame:
+        """One row per key: its row from the latest batch that wrote it."""
+        rows = self.read_all(schema)
+        values = [c for c in rows.columns if c not in keys and c != "_batch"]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+class BatchState:
+    """A small state table carried from batch to batch, with its metadata.
+
+    Version n holds the state after batch n; its ``.commit`` marker (written
+    last, atomically) names the batch and carries scalar metadata. A batch id
+    at or below the latest committed one is a replay.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def latest(self) -> tuple[int, dict] | None:
+        names = [n for n in storage.list_children(self.spark, self.root) if n.endswith(".commit")]
+        if not names:
+            return None
+        name = sorted(names)[-1]
+        meta = json.loads(storage.read_marker(self.spark, f"{self.root}/{name}"))
+        return int(meta["batch"]), meta
+
+    def read(self, schema: str) -> DataFrame:
+        found = self.latest()
+        if found is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(found[1]["path"])
+
+    def commit(self, rows: DataFrame, batch_id: int, meta: dict) -> None:
+        path = f"{self.root}/{_batch_prefix(batch_id)}.{uuid.uuid4().hex[:8]}"
+        rows.write.mode("errorifexists").parquet(path)
+        body = dict(meta, batch=batch_id, path=path)
+        storage.write_marker(self.spark, f"{self.root}/{_batch_prefix(batch_id)}.commit", json.dumps(body))
