@@ -90,8 +90,10 @@ FROM v"""
 # Expected rows of feed_lateness_by_source.
 FEED_LATENESS_BY_SOURCE_SQL = r"""
 WITH first AS (
-  SELECT source, row_id, min(ingest_time) AS ingest, arg_min(event_time, ingest_time) AS event_time
-  FROM line_feed GROUP BY source, row_id
+  SELECT source, row_id, ingest_time AS ingest, event_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, row_id
+                                 ORDER BY ingest_time, line NULLS FIRST, event_time NULLS FIRST) AS rn
+    FROM line_feed) WHERE rn = 1
 ), lags AS (
   SELECT source, (ingest AT TIME ZONE 'UTC')::DATE AS day,
          (epoch_us(ingest) - epoch_us(event_time)) / 1000000.0 AS lag

@@ -23,9 +23,11 @@ from ngramkb.streaming import feed_streams as fs
 
 _FIRST_SQL = r"""
 first AS (
-  SELECT source, row_id, arg_min(line, ingest_time) AS line, arg_min(event_time, ingest_time) AS event_time,
-         min(ingest_time) AS first_ingest, count(*) AS deliveries
-  FROM line_feed GROUP BY source, row_id
+  SELECT source, row_id, line, event_time, ingest_time AS first_ingest, deliveries FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, row_id
+                                 ORDER BY ingest_time, line NULLS FIRST, event_time NULLS FIRST) AS rn,
+           count(*) OVER (PARTITION BY source, row_id) AS deliveries
+    FROM line_feed) WHERE rn = 1
 ), valid AS (
   SELECT source, row_id, event_time, first_ingest, f[1] AS ngram, TRY_CAST(f[3] AS BIGINT) AS occurrences
   FROM (SELECT *, string_split(line, chr(9)) AS f FROM first)

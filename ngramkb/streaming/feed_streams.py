@@ -6,11 +6,11 @@ or a :class:`~ngramkb.streaming.changelog.Changelog` written from
 ``foreachBatch`` (a replayed batch id is skipped). Restarting a job on the same
 folders resumes after the last committed batch.
 
-Redeliveries of a feed record (same source and row_id) are dropped with
-``dropDuplicatesWithinWatermark`` on the arrival time; they arrive within hours
-of the first delivery, and the deduplication state lives for
-``REDELIVERY_HORIZON`` past it. Redeliveries repeat the record's line and event
-time, so whichever copy is kept counts the same.
+A feed record (source, row_id) counts once, from its earliest delivery: a
+streaming aggregation keeps each record's earliest delivery in the state
+store, and every batch passes on the records it saw for the first time. Files
+of a batch need not be in arrival order. A redelivery that arrives in a later
+batch changes nothing; the feed is read in arrival order across batches.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from ngramkb.streaming.changelog import BatchState, Changelog
 
 FEED_SCHEMA = "ingest_time timestamp, event_time timestamp, source string, row_id bigint, line string"
 REQUEST_SCHEMA = "request_id bigint, request_time timestamp, context string, typed_word string"
-REDELIVERY_HORIZON = "1 day"
 # Records whose event time is more than this before the running maximum are late.
 LATENESS_ALLOWANCE_MICROS = 2 * 3_600_000_000
 _HOUR_MICROS = 3_600_000_000
@@ -54,10 +53,33 @@ def run_available(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each (source, row_id) record once, from the feed stream."""
-    return (feed.withWatermark("ingest_time", REDELIVERY_HORIZON)
-            .dropDuplicatesWithinWatermark(["source", "row_id"]))
+def record_updates(feed: DataFrame) -> DataFrame:
+    """Per record touched by a micro-batch: its earliest delivery so far and whether it is new.
+
+    A streaming aggregation on ``(source, row_id)`` keeps, in the state store,
+    the earliest delivery (arrival time, then line and event time) and the
+    number of deliveries. Each batch emits the records it touched (update
+    mode); ``_new`` marks records first seen in that batch, recognized by the
+    batch timestamp at which they entered the state.
+    """
+    first = F.struct(F.col("ingest_time"), F.col("line"), F.col("event_time"))
+    return (feed.withColumn("_batch_ts", F.current_timestamp())
+            .groupBy("source", "row_id")
+            .agg(F.min(first).alias("_first"), F.count(F.lit(1)).alias("deliveries"),
+                 F.min("_batch_ts").alias("_born"), F.max("_batch_ts").alias("_seen"))
+            .select("source", "row_id",
+                    F.col("_first.ingest_time").alias("ingest_time"),
+                    F.col("_first.line").alias("line"),
+                    F.col("_first.event_time").alias("event_time"),
+                    "deliveries", (F.col("_born") == F.col("_seen")).alias("_new")))
+
+
+def _for_each_new_record(feed: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Run ``fn`` on each batch's newly seen records, from their earliest delivery."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        fn(batch.where(F.col("_new")).drop("_new", "deliveries"), batch_id)
+
+    run_available(record_updates(feed).writeStream.outputMode("update").foreachBatch(step), checkpoint)
 
 
 def _valid_half_deltas(batch: DataFrame) -> DataFrame:
@@ -67,10 +89,6 @@ def _valid_half_deltas(batch: DataFrame) -> DataFrame:
             .groupBy("ngram").agg(F.sum("r1").alias("r1"), F.sum("r2").alias("r2")))
 
 
-def _for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    run_available(stream.writeStream.foreachBatch(fn), checkpoint)
-
-
 # ---------------------------------------------------------------- quarantine
 
 def quarantine_feed(feed: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -91,14 +109,10 @@ def quarantine_feed(feed: DataFrame, out_dir: str) -> tuple[str, str]:
 
 def dedup_feed(feed: DataFrame, out_dir: str) -> Changelog:
     """Keep one row per record: first delivery, its line and event time, and deliveries so far."""
-    first = F.struct(F.col("ingest_time"), F.col("line"), F.col("event_time"))
-    per_record = (feed.groupBy("source", "row_id")
-                  .agg(F.min(first).alias("_first"), F.count(F.lit(1)).alias("deliveries"))
-                  .select("source", "row_id", F.col("_first.line").alias("line"),
-                          F.col("_first.event_time").alias("event_time"),
-                          F.col("_first.ingest_time").alias("first_ingest"), "deliveries"))
+    rows = record_updates(feed).select("source", "row_id", "line", "event_time",
+                                       F.col("ingest_time").alias("first_ingest"), "deliveries")
     log = Changelog(feed.sparkSession, f"{out_dir}/records")
-    run_available(per_record.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.append(df, bid)),
+    run_available(rows.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.append(df, bid)),
                   f"{out_dir}/_checkpoints/dedup")
     return log
 
@@ -116,7 +130,7 @@ def half_counts_stream(feed: DataFrame, out_dir: str,
         if after_batch is not None:
             after_batch(log, batch_id)
 
-    _for_each_batch(first_deliveries(feed), step, f"{out_dir}/_checkpoints/half_counts")
+    _for_each_new_record(feed, step, f"{out_dir}/_checkpoints/half_counts")
     return log
 
 
@@ -147,7 +161,7 @@ def upsert_counts_stream(feed: DataFrame, snapshot: CountSnapshot, out_dir: str)
     def step(batch: DataFrame, batch_id: int) -> None:
         snapshot.merge(_valid_half_deltas(batch), batch_id=f"feed-batch-{batch_id}")
 
-    _for_each_batch(first_deliveries(feed), step, f"{out_dir}/_checkpoints/upsert")
+    _for_each_new_record(feed, step, f"{out_dir}/_checkpoints/upsert")
     return snapshot
 
 
@@ -209,7 +223,7 @@ def windowed_counts_stream(feed: DataFrame, out_dir: str) -> tuple[Changelog, Ba
         finally:
             rows.unpersist()
 
-    _for_each_batch(first_deliveries(feed), step, f"{out_dir}/_checkpoints/windows")
+    _for_each_new_record(feed, step, f"{out_dir}/_checkpoints/windows")
     return emitted, state
 
 
