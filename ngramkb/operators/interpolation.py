@@ -30,6 +30,7 @@ from ngramkb.runtime import bounded_broadcast, stored
 
 PROBS = ("p1", "p2", "p3")
 MAX_PASSES = 80
+FRACTION_TO_BOUNDARY = 0.99
 
 
 # ------------------------------------------------------------------ counts
@@ -155,26 +156,33 @@ def _evaluate(features: DataFrame, lams: dict[int, np.ndarray]) -> dict[int, tup
 
 
 def _newton_direction(lam: np.ndarray, g: np.ndarray, hess: np.ndarray) -> np.ndarray:
-    """Ascent direction on the simplex: Newton step on the free weights (active set at zero)."""
-    scale = max(1.0, float(np.max(np.abs(hess))))
-    reg = hess - 1e-12 * scale * np.eye(3)
+    """Ascent direction on the simplex: Newton step on the free weights (active set at zero).
+
+    The objective is rescaled first (the Newton step does not change), and the
+    step is solved in the null space of ``sum(d) = 0`` over the free weights.
+    """
+    scale = max(float(np.max(np.abs(hess))), float(np.max(np.abs(g))), 1e-300)
+    g, hess = g / scale, hess / scale
+    reg = hess - 1e-12 * np.eye(3)
     free = [j for j in range(3) if lam[j] > 1e-15]
     while True:
-        k = len(free)
-        kkt = np.zeros((k + 1, k + 1))
-        kkt[:k, :k] = reg[np.ix_(free, free)]
-        kkt[:k, k] = -1.0
-        kkt[k, :k] = 1.0
-        rhs = np.concatenate([-g[free], [0.0]])
-        sol = np.linalg.lstsq(kkt, rhs, rcond=None)[0]
         d = np.zeros(3)
-        d[free] = sol[:k]
-        mu = sol[k]
-        slack = g + reg @ d - mu
-        blocked = [j for j in range(3) if j not in free and slack[j] > 1e-12 * scale]
+        k = len(free)
+        if k >= 2:
+            basis = np.zeros((3, k - 1))
+            for col in range(k - 1):
+                basis[free[col], col] = 1.0
+                basis[free[-1], col] = -1.0
+            reduced = basis.T @ reg @ basis
+            y = np.linalg.solve(reduced, -(basis.T @ g))
+            d = basis @ y
+        grad_at = g + reg @ d
+        mu = float(np.mean(grad_at[free])) if free else 0.0
+        blocked = [j for j in range(3) if j not in free and grad_at[j] > mu + 1e-12]
         if not blocked:
             return d
-        free.append(max(blocked, key=lambda j: slack[j]))
+        free.append(max(blocked, key=lambda j: grad_at[j]))
+        free.sort()
 
 
 def _max_step(lam: np.ndarray, d: np.ndarray) -> float:
@@ -210,7 +218,9 @@ def fit_weights(features: DataFrame, tol: float = 1e-12) -> dict[int, tuple[np.n
                 s.done = True
                 continue
             s.direction = d
-            s.step = _max_step(s.lam, d)
+            limit = _max_step(s.lam, d)
+            # Stop short of the boundary: the likelihood can fall to -inf there.
+            s.step = 1.0 if limit >= 1.0 else FRACTION_TO_BOUNDARY * limit
             s.lam = _project(s.lam + s.step * d)
     return {g: (s.base if s.base is not None else s.lam, s.base_f, s.passes) for g, s in fits.items()}
 
