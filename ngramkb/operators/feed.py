@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ngramkb.functions.fields import field, strict_int, strict_long, tab_fields
 from ngramkb.functions.times import seconds_between, utc_day
-from ngramkb.runtime import bounded_broadcast
+from ngramkb.runtime import bounded_broadcast, reliable_checkpoint
 
 FEED_OUTPUT = ("ingest_time", "source", "row_id", "ngram", "year", "occurrences", "pages", "books", "reason")
 
@@ -73,13 +73,15 @@ def exact_group_quantile(values: DataFrame, keys: list[str], value: str, q: floa
                    F.percentile_approx(v, [lo_q, hi_q], accuracy).alias("_b"))
               .select(*keys, "_n", F.ceil(F.col("_n") * F.lit(q)).cast("bigint").alias("_k"),
                       F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")))
+    bounds = reliable_checkpoint(bounds)
     side = bounded_broadcast(bounds)
     tagged = values.join(side if side is not None else bounds, keys)
     counts = (tagged.groupBy(*keys)
               .agg(F.count(F.when(v < F.col("_lo"), True)).alias("_below"),
                    F.count(F.when((v >= F.col("_lo")) & (v <= F.col("_hi")), True)).alias("_inside")))
-    plan = (bounds.join(counts, keys)
-            .withColumn("_ok", (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside"))))
+    plan = reliable_checkpoint(
+        bounds.join(counts, keys)
+        .withColumn("_ok", (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside"))))
     plan_side = bounded_broadcast(plan)
     plan_side = plan_side if plan_side is not None else plan
     cand = (tagged.drop("_n", "_k", "_lo", "_hi").join(plan_side, keys)

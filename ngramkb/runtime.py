@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # many rows; beyond it the join falls back to a salted shuffle join.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Round-robin slices per core when a small scan is spread out.
+SPREAD_SLICES_PER_CORE = 4
+
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
@@ -83,10 +86,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     no extra shuffle.
     """
     spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= (min_partitions or cores):
         return df
-    return df.repartition(want)
+    # Several slices per core, so a few very long texts do not hold up one task.
+    return df.repartition(max(min_partitions or 0, SPREAD_SLICES_PER_CORE * cores))
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
