@@ -74,6 +74,15 @@ def publish(scored: DataFrame, out_dir: str, *, tie_breakers: tuple[str, ...] =
     return scored.sparkSession.read.parquet(table_path)
 
 
+def write_knowledge_base(scored: DataFrame, out_dir: str) -> DataFrame:
+    """Write scored n-grams ``(ngram, p)`` as the ordered knowledge base under ``out_dir``.
+
+    ``out_dir/knowledge_base`` holds the ``ngram TAB p_text`` text lines and
+    ``out_dir/ordered`` the positioned rows, which are returned.
+    """
+    return publish(scored, out_dir)
+
+
 def build_knowledge_base(records: DataFrame, out_dir: str) -> DataFrame:
     """Flagship pipeline: corpus records to the ordered knowledge base.
 

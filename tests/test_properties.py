@@ -60,6 +60,13 @@ def test_flagship_plan_shape(spark, small_dir):
     assert "HashAggregate" in scan and "partial_sum" in scan
 
 
+def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
+    from ngramkb.operators import contexts
+    est = kb.estimate_from_records(_records(spark, small_dir), new_run_dir(spark, "topk"))
+    plan = contexts.top_continuations(est.scored, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
 def test_salted_join_when_class_table_is_large(spark, small_dir, monkeypatch):
     counts = halves.half_counts(_records(spark, small_dir))
     probs = estimation.class_probabilities(estimation.frequency_class_stats(counts)).select("r", "p")
