@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ngramkb.jobs.corpus_jobs import _CORPUS_RECORDS_SQL, _SCORED_SQL
 from ngramkb.operators import contexts, estimation, halves, profiling
 from ngramkb.plans import knowledge_base as kb
-from ngramkb.runtime import new_run_dir
+from ngramkb.runtime import new_run_dir, stored
 from ngramkb.sources import corpus, tables
 
 # DuckDB reading of every corpus line into typed records, lenient except the count.
@@ -141,6 +141,14 @@ scored AS (
 SELECT row_number() OVER (ORDER BY w1 NULLS FIRST, w2 NULLS FIRST, p DESC, ngram) AS position, ngram, p
 FROM scored"""
 
+# Expected rows of good_turing_classes.
+GOOD_TURING_CLASSES_SQL = "WITH " + _SCORED_SQL + r"""
+SELECT a.r, a.n_ngrams, (a.r + 1)::DOUBLE * coalesce(b.n_ngrams, 0)::DOUBLE / a.n_ngrams AS r_star,
+       ((a.r + 1)::DOUBLE * coalesce(b.n_ngrams, 0)::DOUBLE / a.n_ngrams) / (SELECT n_total FROM total)::DOUBLE
+         AS p_good_turing,
+       a.p AS p_held_out
+FROM probs a LEFT JOIN probs b ON b.r = a.r + 1"""
+
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus.ngram_counts(tables.corpus_lines(spark, tables_dir))
@@ -229,3 +237,10 @@ def knowledge_base_by_year_range(spark: SparkSession, tables_dir: str,
     run = new_run_dir(spark, "knowledge_base_by_year_range")
     est = kb.estimate_from_records(in_span.select("row_id", "ngram", "occurrences"), run)
     return kb.publish(est.scored, run).select("position", "ngram", "p")
+
+
+def good_turing_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per frequency class: Good-Turing adjusted count and probability beside the held-out p."""
+    counts = halves.half_counts(_records(spark, tables_dir))
+    stats = stored(estimation.frequency_class_stats(counts), f"{new_run_dir(spark, 'good_turing')}/stats")
+    return estimation.good_turing_classes(stats)

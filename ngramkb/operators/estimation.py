@@ -101,3 +101,21 @@ def deleted_estimation(counts: DataFrame) -> DataFrame:
                   .agg(F.sum("other").alias("t_r"), F.count(F.lit(1)).alias("n_r")))
     total = counts.select(F.coalesce(F.sum(r1 + r2), F.lit(0).cast("bigint"))).scalar()
     return own_tables.select("r", "t_r", "n_r", class_probability(F.col("t_r"), total, F.col("n_r")).alias("p"))
+
+
+def good_turing_classes(stats: DataFrame) -> DataFrame:
+    """Good-Turing view of the frequency classes, beside the held-out estimate.
+
+    From the class table ``(r, n_ngrams, n_r, t_r)``: ``r_star = (r + 1) *
+    N(r + 1) / N(r)`` with N(c) the number of n-grams whose total is c (0 when
+    no n-gram has total r + 1), ``p_good_turing = r_star / N`` and the class's
+    held-out ``p``. Both tables are one row per class, so the shifted join is
+    small.
+    """
+    total = total_from_classes(stats)
+    cls = class_probabilities(stats).select("r", "n_ngrams", F.col("p").alias("p_held_out"))
+    nxt = stats.select((F.col("r") - 1).alias("r"), F.col("n_ngrams").alias("_next"))
+    r_star = (F.col("r") + 1).cast("double") * F.coalesce(F.col("_next"), F.lit(0)).cast("double") / F.col("n_ngrams")
+    return (cls.join(nxt, "r", "left")
+            .select("r", "n_ngrams", r_star.alias("r_star"),
+                    (r_star / total.cast("double")).alias("p_good_turing"), "p_held_out"))

@@ -42,6 +42,7 @@ CASES = [
     (analysis_jobs, "ngram_year_span", "NGRAM_YEAR_SPAN_SQL"),
     (analysis_jobs, "top_ngrams_per_year", "TOP_NGRAMS_PER_YEAR_SQL"),
     (analysis_jobs, "knowledge_base_by_year_range", "KNOWLEDGE_BASE_BY_YEAR_RANGE_SQL"),
+    (analysis_jobs, "good_turing_classes", "GOOD_TURING_CLASSES_SQL"),
     (snapshot_jobs, "merge_counts_into_snapshot", "MERGE_COUNTS_INTO_SNAPSHOT_SQL"),
     (snapshot_jobs, "incremental_knowledge_base", "INCREMENTAL_KNOWLEDGE_BASE_SQL"),
     (snapshot_jobs, "knowledge_base_changes", "KNOWLEDGE_BASE_CHANGES_SQL"),
