@@ -11,18 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ngramkb.functions.words import ngrams_of, words
+from ngramkb.functions.words import words
 from ngramkb.operators.halves import count_by_half, split_by_parity
 from ngramkb.runtime import spread
 
 
+def explode_ngrams(df: DataFrame, words_col: str, n: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(*keep, ngram)``: one row per n consecutive words of the array column ``words_col``.
+
+    The array is zipped with copies of itself shifted by 1 .. n-1 and exploded,
+    which stays in generated code (a lambda over the positions would be
+    interpreted per element). Zipping pads the shorter copies with nulls, so
+    the last n-1 rows of each text, and texts shorter than n, drop out.
+    """
+    w = F.col(words_col)
+    size = F.size(w)
+    shifted = [w.alias("w0")] + [F.slice(w, k + 1, F.greatest(size - k, F.lit(0))).alias(f"w{k}")
+                                 for k in range(1, n)]
+    rows = df.select(*keep, F.explode(F.arrays_zip(*shifted)).alias("_t"))
+    parts = [F.col("_t").getField(f"w{k}") for k in range(n)]
+    return rows.where(parts[-1].isNotNull()).select(*keep, F.concat_ws(" ", *parts).alias("ngram"))
+
+
 def ngram_occurrences(docs: DataFrame, id_col: str, text_col: str, n: int = 3) -> DataFrame:
     """``(row_id, ngram)``: one row per n-gram occurrence, keyed by the text's id."""
-    # The word array is its own column: inside the n-gram lambda it is read
-    # once per position, and must not be recomputed there.
     tokens = spread(docs.select(id_col, text_col)).select(
         F.col(id_col).alias("row_id"), words(text_col).alias("_words"))
-    return tokens.select("row_id", F.explode(ngrams_of(F.col("_words"), n)).alias("ngram"))
+    return explode_ngrams(tokens, "_words", n, keep=("row_id",))
 
 
 def ngram_records_from_text(docs: DataFrame, id_col: str, text_col: str, n: int = 3) -> DataFrame:

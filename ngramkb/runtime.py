@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 # Round-robin slices per core when a small scan is spread out.
-SPREAD_SLICES_PER_CORE = 4
+SPREAD_SLICES_PER_CORE = 2
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
