@@ -100,7 +100,7 @@ def incremental_knowledge_base(spark: SparkSession, tables_dir: str) -> DataFram
     """Merge the corpus into the snapshot, then republish the knowledge base from it."""
     run = new_run_dir(spark, "incremental_knowledge_base")
     merged = _merged_snapshot(spark, tables_dir, run)
-    est = kb.estimate_from_counts(merged.select("ngram", "r1", "r2"), run, store_counts=False)
+    est = kb.estimate_from_counts(merged.select("ngram", "r1", "r2"), run)
     return kb.publish(est.scored, run).select("position", "ngram", "p", "p_text")
 
 

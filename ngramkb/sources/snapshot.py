@@ -2,15 +2,22 @@
 
 Layout under the snapshot folder::
 
-    v000000/            Parquet (ngram, r1, r2, in_snapshot, in_corpus)
-    v000000.commit      marker naming the batches merged so far
-    v000001/ ...
-
-A version becomes current only when its ``.commit`` marker is created, after
-its Parquet write committed. Creating the marker is the single atomic step of
-a merge: a merge that fails before it leaves the previous version current, and
-a version folder without a marker is never read. Each batch carries an id;
-merging an id that the current version already holds changes nothing.
+    v000000/            base: Parquet (ngram, r1, r2, in_snapshot, in_corpus), one row per n-gram
+    v000000.commit      marker: kind, and the batches merged so far
+    v000001/            delta: one merged batch's half counts
+    v000001.commit
+    ...
+
+The snapshot is the latest base plus the deltas committed after it, summed per
+n-gram when read. A merge writes only the batch's own counts, so its cost
+follows the batch, not the snapshot; every ``COMPACT_AFTER`` deltas the current
+rows are written as a new base.
+
+A version becomes part of the snapshot only when its ``.commit`` marker is
+created, after its Parquet write committed. Creating the marker is the single
+atomic step of a merge: a merge that fails before it leaves the snapshot as it
+was, and a folder without a marker is never read. Each batch carries an id;
+merging an id the snapshot already holds changes nothing.
 """
 
 from __future__ import annotations
@@ -23,6 +30,7 @@ from pyspark.sql import functions as F
 from ngramkb.sources import storage
 
 SNAPSHOT_COLUMNS = ("ngram", "r1", "r2", "in_snapshot", "in_corpus")
+COMPACT_AFTER = 16
 
 
 def _version_name(n: int) -> str:
@@ -30,7 +38,7 @@ def _version_name(n: int) -> str:
 
 
 class CountSnapshot:
-    """Versioned half counts in a shared folder."""
+    """Versioned half counts in a shared folder: a base and appended batch deltas."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -51,44 +59,64 @@ class CountSnapshot:
         n = self.current_version()
         return [] if n is None else list(self._marker(n)["batches"])
 
-    def read(self) -> DataFrame:
-        """The current snapshot rows."""
-        n = self.current_version()
-        if n is None:
+    def _live_versions(self) -> tuple[int, list[int]]:
+        """The latest base and the deltas committed after it."""
+        versions = self._committed_versions()
+        if not versions:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{_version_name(n)}")
+        kinds = {v: self._marker(v).get("kind", "base") for v in versions}
+        base = max(v for v in versions if kinds[v] == "base")
+        return base, [v for v in versions if v > base]
+
+    def read(self) -> DataFrame:
+        """The current snapshot rows, one per n-gram."""
+        base, deltas = self._live_versions()
+        rows = self.spark.read.parquet(f"{self.root}/{_version_name(base)}").select(*SNAPSHOT_COLUMNS)
+        if not deltas:
+            return rows
+        added = self.spark.read.parquet(*[f"{self.root}/{_version_name(v)}" for v in deltas])
+        return merge_into_snapshot(rows, added)
 
     def _next_free(self) -> int:
         names = storage.list_children(self.spark, self.root)
         used = [int(n[1:7]) for n in names if n.startswith("v") and n[1:7].isdigit()]
         return max(used, default=-1) + 1
 
-    def _commit(self, rows: DataFrame, batches: list[str]) -> DataFrame:
+    def _commit(self, rows: DataFrame, kind: str, batches: list[str]) -> None:
         n = self._next_free()
         path = f"{self.root}/{_version_name(n)}"
-        rows.select(*SNAPSHOT_COLUMNS).write.mode("errorifexists").parquet(path)
-        storage.write_marker(self.spark, f"{path}.commit", json.dumps({"batches": batches}))
-        return self.spark.read.parquet(path)
+        rows.write.mode("errorifexists").parquet(path)
+        storage.write_marker(self.spark, f"{path}.commit", json.dumps({"kind": kind, "batches": batches}))
 
     def initialize(self, counts: DataFrame, batch_id: str = "initial") -> DataFrame:
-        """Store ``(ngram, r1, r2)`` rows as the first version, summed per n-gram."""
+        """Store ``(ngram, r1, r2)`` rows as the first base, summed per n-gram."""
         if self.current_version() is not None:
             raise FileExistsError(f"snapshot already initialized under {self.root}")
         rows = (counts.groupBy("ngram")
                 .agg(F.sum("r1").alias("r1"), F.sum("r2").alias("r2"))
                 .withColumn("in_snapshot", F.lit(True))
                 .withColumn("in_corpus", F.lit(False)))
-        return self._commit(rows, [batch_id])
+        self._commit(rows.select(*SNAPSHOT_COLUMNS), "base", [batch_id])
+        return self.read()
 
     def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
-        """Add a batch's ``(ngram, r1, r2)`` counts; returns the new current rows.
+        """Add a batch's ``(ngram, r1, r2)`` counts; returns the current rows.
 
         A batch id already merged returns the current rows unchanged.
         """
-        if batch_id in self.batches():
+        done = self.batches()
+        if batch_id in done:
             return self.read()
-        merged = merge_into_snapshot(self.read(), batch)
-        return self._commit(merged, self.batches() + [batch_id])
+        delta = (batch.groupBy("ngram").agg(F.sum("r1").alias("r1"), F.sum("r2").alias("r2")))
+        self._commit(delta, "delta", done + [batch_id])
+        _, deltas = self._live_versions()
+        if len(deltas) >= COMPACT_AFTER:
+            self.compact()
+        return self.read()
+
+    def compact(self) -> None:
+        """Write the current rows as a new base, so reads stop summing old deltas."""
+        self._commit(self.read(), "base", self.batches())
 
 
 def merge_into_snapshot(snapshot: DataFrame, batch: DataFrame) -> DataFrame:

@@ -115,6 +115,9 @@ def test_snapshot_merge_is_idempotent_and_piecewise(spark):
     whole = sorted(tuple(r) for r in s2.merge(halves.count_by_half(both), "all").collect())
     assert once == whole
     assert ("n e w", 5, 3, False, True) in whole
+    # Compaction into a new base changes no row.
+    s1.compact()
+    assert sorted(tuple(r) for r in s1.read().collect()) == whole
     # A merge that never committed leaves the current version as it was.
     before = s2.current_version()
     s2.read().write.parquet(f"{s2.root}/v{before + 1:06d}")
