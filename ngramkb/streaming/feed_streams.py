@@ -120,24 +120,29 @@ def dedup_feed(feed: DataFrame, out_dir: str) -> Changelog:
 # ---------------------------------------------------------------- half counts
 
 def half_counts_stream(feed: DataFrame, out_dir: str,
-                       after_batch: Callable[[Changelog, int], None] | None = None) -> Changelog:
-    """Running half counts: each batch's deltas are appended; the table is their sum."""
+                       after_batch: Callable[[CountSnapshot, int], None] | None = None) -> CountSnapshot:
+    """Running half counts kept as a counts snapshot: each batch's counts are merged once.
+
+    A merge appends only the batch's counts (compacted every few batches), so
+    a batch costs what it brings, not what the stream has seen.
+    """
     spark = feed.sparkSession
-    log = Changelog(spark, f"{out_dir}/deltas")
+    snapshot = CountSnapshot(spark, f"{out_dir}/counts")
+    if snapshot.current_version() is None:
+        snapshot.initialize(spark.createDataFrame([], "ngram string, r1 bigint, r2 bigint"), batch_id="empty")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        log.append(_valid_half_deltas(batch), batch_id)
+        snapshot.merge(_valid_half_deltas(batch), batch_id=f"feed-batch-{batch_id}")
         if after_batch is not None:
-            after_batch(log, batch_id)
+            after_batch(snapshot, batch_id)
 
     _for_each_new_record(feed, step, f"{out_dir}/_checkpoints/half_counts")
-    return log
+    return snapshot
 
 
-def running_half_counts(log: Changelog) -> DataFrame:
-    """The current ``(ngram, r1, r2)`` of a half-count delta log."""
-    return (log.read_all("ngram string, r1 bigint, r2 bigint")
-            .groupBy("ngram").agg(F.sum("r1").alias("r1"), F.sum("r2").alias("r2")))
+def running_half_counts(snapshot: CountSnapshot) -> DataFrame:
+    """The current ``(ngram, r1, r2)`` of a running half-count snapshot."""
+    return snapshot.read().select("ngram", "r1", "r2")
 
 
 def class_probability_stream(feed: DataFrame, out_dir: str) -> BatchState:
@@ -145,11 +150,11 @@ def class_probability_stream(feed: DataFrame, out_dir: str) -> BatchState:
     spark = feed.sparkSession
     tables = BatchState(spark, f"{out_dir}/classes")
 
-    def restate(log: Changelog, batch_id: int) -> None:
+    def restate(snapshot: CountSnapshot, batch_id: int) -> None:
         found = tables.latest()
         if found is not None and found[0] >= batch_id:
             return
-        classes = class_probabilities(frequency_class_stats(running_half_counts(log)))
+        classes = class_probabilities(frequency_class_stats(running_half_counts(snapshot)))
         tables.commit(classes.select("r", "t_r", "n_r", "p"), batch_id, {})
 
     half_counts_stream(feed, out_dir, after_batch=restate)

@@ -45,13 +45,13 @@ def test_half_counts_exactly_once_across_files_and_restarts(spark):
     src = new_run_dir(spark, "feed_src")
     _write_feed(spark, src, FEED[:5], "part1")
     out = new_run_dir(spark, "feed_out")
-    log = fs.half_counts_stream(_stream(spark, f"{src}/*"), out)
-    first = {r.ngram: (r.r1, r.r2) for r in fs.running_half_counts(log).collect()}
+    snapshot = fs.half_counts_stream(_stream(spark, f"{src}/*"), out)
+    first = {r.ngram: (r.r1, r.r2) for r in fs.running_half_counts(snapshot).collect()}
     assert first == {"a b c": (2, 3), "x y z": (5, 0), "a b d": (0, 1)}
     _write_feed(spark, src, FEED[5:], "part2")
     fs.half_counts_stream(_stream(spark, f"{src}/*"), out)      # restart on the same folders
     fs.half_counts_stream(_stream(spark, f"{src}/*"), out)      # nothing new: nothing changes
-    final = {r.ngram: (r.r1, r.r2) for r in fs.running_half_counts(log).collect()}
+    final = {r.ngram: (r.r1, r.r2) for r in fs.running_half_counts(snapshot).collect()}
     assert final == {"a b c": (9, 3), "x y z": (6, 4), "a b d": (0, 1)}
 
 
