@@ -78,3 +78,30 @@ def numbered(df: DataFrame, order: list[Column], name: str = "position") -> Iter
                .select(position.alias(name), *cols))
     finally:
         seq.unpersist()
+
+
+@contextmanager
+def exclusive_running_max(df: DataFrame, order: str, value: str, start: Column, name: str) -> Iterator[DataFrame]:
+    """Adds ``name``: the largest ``value`` over rows with a smaller ``order`` (and ``start``).
+
+    ``order`` must be unique per row. Rows are range-partitioned and sorted
+    once; the maximum of each earlier partition comes from a table with one
+    row per partition (broadcast), and the running maximum inside a partition
+    from a window over that partition alone, so no task holds more than one
+    range of rows.
+    """
+    # The sorted rows are kept while the result is used, so both uses see the
+    # same range partitions.
+    seq = (df.orderBy(order)
+           .withColumn("_part", F.shiftright(F.monotonically_increasing_id(), _ROW_BITS))
+           .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        per_part = seq.groupBy("_part").agg(F.max(value).alias("_pmax"))
+        before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        carried = per_part.select("_part", F.max("_pmax").over(before).alias("_carry"))
+        inside = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        yield (seq.join(F.broadcast(carried), "_part")
+               .withColumn(name, F.greatest(start, F.col("_carry"), F.max(value).over(inside)))
+               .drop("_part", "_carry"))
+    finally:
+        seq.unpersist()

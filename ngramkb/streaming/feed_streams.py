@@ -17,13 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ngramkb.functions.times import utc_hour_start
 from ngramkb.operators.estimation import class_probabilities, frequency_class_stats
 from ngramkb.operators.feed import validate_feed_lines
 from ngramkb.operators.halves import split_by_parity
+from ngramkb.operators.ordering import exclusive_running_max
 from ngramkb.operators.prediction import best_continuations, request_contexts
 from ngramkb.sources.snapshot import CountSnapshot
 from ngramkb.streaming.changelog import BatchState, Changelog
@@ -181,10 +182,10 @@ def windowed_counts_stream(feed: DataFrame, out_dir: str) -> tuple[Changelog, Ba
     A record is late when its event time is more than two hours before the
     largest event time of earlier-arriving records (first deliveries of valid
     lines with an event time). That running maximum is carried from batch to
-    batch; within a batch it is a prefix maximum over the batch's distinct
-    arrival times. A window is emitted once the running maximum is two hours
-    past its end, after which no record can reach it; open windows stay in
-    the carried state.
+    batch; within a batch it is a distributed prefix maximum over the batch's
+    distinct arrival times. A window is emitted once the running maximum is
+    two hours past its end, after which no record can reach it; open windows
+    stay in the carried state.
     """
     spark = feed.sparkSession
     emitted = Changelog(spark, f"{out_dir}/windows")
@@ -201,30 +202,30 @@ def windowed_counts_stream(feed: DataFrame, out_dir: str) -> tuple[Changelog, Ba
                 .persist())
         try:
             per_arrival = rows.groupBy("ingest_time").agg(F.max("ev").alias("_mx"))
-            earlier = Window.orderBy("ingest_time").rowsBetween(Window.unboundedPreceding, -1)
-            carried = F.lit(prev_max).cast("bigint")
-            marks = per_arrival.select(
-                "ingest_time",
-                F.greatest(carried, F.max("_mx").over(earlier)).alias("_mark"))
-            judged = rows.join(marks, "ingest_time")
-            counted = judged.where(F.col("_mark").isNull()
-                                   | (F.col("ev") >= F.col("_mark") - F.lit(LATENESS_ALLOWANCE_MICROS)))
-            fresh = (counted.groupBy(utc_hour_start("event_time").alias("window_start"), "ngram")
-                     .agg(F.sum("occurrences").alias("occurrences"), F.count(F.lit(1)).alias("records")))
-            batch_max = rows.agg(F.max("ev")).first()[0]
-            new_max = max(v for v in (prev_max, batch_max) if v is not None) if (prev_max or batch_max) else None
-            pending = (state.read(_PENDING_SCHEMA).unionByName(fresh)
-                       .groupBy("window_start", "ngram")
-                       .agg(F.sum("occurrences").alias("occurrences"), F.sum("records").alias("records")))
-            if new_max is not None:
-                closes = F.unix_micros("window_start") + F.lit(_HOUR_MICROS) <= F.lit(new_max - LATENESS_ALLOWANCE_MICROS)
-            else:
-                closes = F.lit(False)
-            pending = pending.withColumn("_closed", closes).persist()
-            emitted.append(pending.where("_closed").drop("_closed"), batch_id)
-            state.commit(pending.where(~F.col("_closed")).drop("_closed"), batch_id,
-                         {"max_event_micros": new_max})
-            pending.unpersist()
+            with exclusive_running_max(per_arrival, "ingest_time", "_mx", F.lit(prev_max).cast("bigint"),
+                                       "_mark") as marked:
+                marks = marked.select("ingest_time", "_mark")
+                judged = rows.join(marks, "ingest_time")
+                counted = judged.where(F.col("_mark").isNull()
+                                       | (F.col("ev") >= F.col("_mark") - F.lit(LATENESS_ALLOWANCE_MICROS)))
+                fresh = (counted.groupBy(utc_hour_start("event_time").alias("window_start"), "ngram")
+                         .agg(F.sum("occurrences").alias("occurrences"), F.count(F.lit(1)).alias("records")))
+                batch_max = rows.agg(F.max("ev")).first()[0]
+                seen = [v for v in (prev_max, batch_max) if v is not None]
+                new_max = max(seen) if seen else None
+                pending = (state.read(_PENDING_SCHEMA).unionByName(fresh)
+                           .groupBy("window_start", "ngram")
+                           .agg(F.sum("occurrences").alias("occurrences"), F.sum("records").alias("records")))
+                if new_max is not None:
+                    watermark = new_max - LATENESS_ALLOWANCE_MICROS
+                    closes = F.unix_micros("window_start") + F.lit(_HOUR_MICROS) <= F.lit(watermark)
+                else:
+                    closes = F.lit(False)
+                pending = pending.withColumn("_closed", closes).persist()
+                emitted.append(pending.where("_closed").drop("_closed"), batch_id)
+                state.commit(pending.where(~F.col("_closed")).drop("_closed"), batch_id,
+                             {"max_event_micros": new_max})
+                pending.unpersist()
         finally:
             rows.unpersist()
 
