@@ -210,11 +210,11 @@ def fit_weights(features: DataFrame, tol: float = 1e-12) -> dict[int, tuple[np.n
                     continue
                 s.lam = _project(s.base + s.step * s.direction)
                 continue
-            improved = s.base is None or f - s.base_f > tol * max(1.0, abs(f))
             s.base, s.base_f, s.f = s.lam.copy(), f, f
             d = _newton_direction(s.lam, grad, hess)
+            # Converged when the Newton step promises no more than tol relative gain.
             gain = float(grad @ d)
-            if not improved and s.passes > 1 or gain <= tol * max(1.0, abs(f)):
+            if gain <= tol * max(1.0, abs(f)):
                 s.done = True
                 continue
             s.direction = d
