@@ -103,3 +103,25 @@ def test_best_words_match_scoring_every_word(spark):
         cand = [(-(0.5 * r.p3 + 0.3 * r.p2 + 0.2 * r.p1), r.c) for r in full if r.a == a and r.b == b]
         want = [c for _, c in sorted(cand)[:3]]
         assert [got[(a, b, k)] for k in (1, 2, 3)] == want
+
+
+def _em(data: np.ndarray) -> tuple[np.ndarray, float]:
+    p, h = data[:, :3], data[:, 3]
+    lam = np.full(3, 1.0 / 3.0)
+    for _ in range(100_000):
+        new = lam * (p.T @ (h / (p @ lam))) / h.sum()
+        if np.max(np.abs(new - lam)) < 1e-14:
+            break
+        lam = new
+    return lam, float(np.sum(h * np.log(p @ lam)))
+
+
+def test_bucketed_weights_match_em_in_every_bucket(spark):
+    feats = ip.held_out_features(_toy_records(spark), new_run_dir(spark, "buckets"), bucket=True)
+    fits = ip.fit_weights(feats)
+    assert len(fits) > 1
+    for group, (w, f, _) in fits.items():
+        data = np.array([[r.p1, r.p2, r.p3, r.h] for r in feats.where(f"group = {group}").collect()])
+        lam, like = _em(data)
+        assert math.isclose(f, like, rel_tol=1e-9, abs_tol=1e-9)
+        assert max(abs(w[i] - lam[i]) for i in range(3)) <= 0.01

@@ -122,3 +122,16 @@ def test_snapshot_merge_is_idempotent_and_piecewise(spark):
     before = s2.current_version()
     s2.read().write.parquet(f"{s2.root}/v{before + 1:06d}")
     assert s2.current_version() == before
+
+
+def test_staged_flow_stops_at_first_failure(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from ngramkb.plans.staged import stage_paths
+    lines = spark.createDataFrame([(0, "a b c\t1999\t5"), (1, "a b c\t1999\tx")], "row_id bigint, line string")
+    out_dir = new_run_dir(spark, "failing")
+    with pytest.raises(PySparkException):
+        run_staged(corpus.ngram_counts(lines), out_dir)
+    assert all(path is None for path in stage_paths(spark, out_dir).values())
+    assert not storage.exists(spark, f"{out_dir}/classes")
