@@ -52,17 +52,3 @@ def context_w2(ngram: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """All words of a text: the maximal runs of non-whitespace characters."""
     return F.regexp_extract_all(_col(text), F.lit(WORD), 0)
-
-
-def ngrams_of(word_array: Column, n: int) -> Column:
-    """Every ``n`` consecutive words joined by single spaces.
-
-    Arrays shorter than ``n`` give an empty array (``sequence`` would count
-    down instead, so short arrays are handled first).
-    """
-    size = F.size(word_array)
-    windows = F.transform(
-        F.sequence(F.lit(1), size - n + 1),
-        lambda i: F.concat_ws(" ", *[F.element_at(word_array, i + k) for k in range(n)]),
-    )
-    return F.when(size >= n, windows).otherwise(F.array().cast("array<string>"))
