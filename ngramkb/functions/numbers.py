@@ -15,9 +15,10 @@ def plain_20(p: Column | str) -> Column:
 
     The shortest decimal that reads back as ``p`` is rounded half-up or padded
     to 20 places: 0.1 gives 0.10000000000000000000 and 1.25E-5 gives
-    0.00001250000000000000.
+    0.00001250000000000000. Probabilities are below 1, so DECIMAL(38, 20)
+    holds them; the casts stay in generated code.
     """
-    return F.format_string("%.20f", _col(p))
+    return _col(p).cast("string").cast("decimal(38,20)").cast("string")
 
 
 def shortest_double_text(p: Column | str) -> Column:

@@ -39,14 +39,19 @@ def normalized_text(text: Column | str) -> Column:
     return F.array_join(trimmed_pieces(text), " ")
 
 
+def _leading_pieces(text: Column | str) -> Column:
+    # At most three pieces: the first two and the unsplit rest.
+    return F.split(_col(text), WHITESPACE_RUN, 3)
+
+
 def context_w1(ngram: Column | str) -> Column:
     """First piece of an n-gram (empty when it starts with whitespace)."""
-    return F.get(pieces(ngram), 0)
+    return F.get(_leading_pieces(ngram), 0)
 
 
 def context_w2(ngram: Column | str) -> Column:
     """Second piece of an n-gram; null when it has only one."""
-    return F.get(pieces(ngram), 1)
+    return F.get(_leading_pieces(ngram), 1)
 
 
 def words(text: Column | str) -> Column:

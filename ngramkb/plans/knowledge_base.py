@@ -67,8 +67,10 @@ def publish(scored: DataFrame, out_dir: str, *, tie_breakers: tuple[str, ...] =
     for path in (text_path, table_path):
         if storage.exists(scored.sparkSession, path):
             raise FileExistsError(f"output folder already exists: {path}")
-    rows = format_probability(with_context_words(scored.select(*keep, "ngram", "p")))
+    rows = with_context_words(scored.select(*keep, "ngram", "p"))
     with numbered(rows, context_order(*tie_breakers, context_size=context_size)) as ordered:
+        # The text of p is made after the sort, so the shuffle carries only the double.
+        ordered = format_probability(ordered)
         write_lines(ordered.select(F.concat_ws("\t", "ngram", "p_text").alias("value")), text_path)
         ordered.write.mode("errorifexists").parquet(table_path)
     return scored.sparkSession.read.parquet(table_path)
