@@ -67,14 +67,15 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def bounded_broadcast(small: DataFrame, rows: int | None = None,
-                      limit: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
+                      limit: int | None = None) -> DataFrame | None:
     """``F.broadcast(small)`` when it has at most ``limit`` rows, else ``None``.
 
     ``small`` should already be materialized (for example by
-    :func:`reliable_checkpoint`), so counting it is cheap.
+    :func:`reliable_checkpoint`), so counting it is cheap. The limit defaults
+    to :data:`BROADCAST_ROW_LIMIT`.
     """
     n = small.count() if rows is None else rows
-    return F.broadcast(small) if n <= limit else None
+    return F.broadcast(small) if n <= (BROADCAST_ROW_LIMIT if limit is None else limit) else None
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

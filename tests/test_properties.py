@@ -72,8 +72,6 @@ def test_salted_join_when_class_table_is_large(spark, small_dir, monkeypatch):
     probs = estimation.class_probabilities(estimation.frequency_class_stats(counts)).select("r", "p")
     a = {r.ngram: r.p for r in estimation.attach_probabilities(counts, probs).collect()}
     monkeypatch.setattr("ngramkb.runtime.BROADCAST_ROW_LIMIT", 0)
-    monkeypatch.setattr("ngramkb.operators.estimation.bounded_broadcast",
-                        lambda small, rows=None, limit=0: None)
     b = {r.ngram: r.p for r in estimation.attach_probabilities(counts, probs).collect()}
     assert a == b
 
