@@ -16,7 +16,7 @@ from ngramkb.sources import corpus, stages
 
 RECORD_SCHEMA = "row_id bigint, ngram string, occurrences bigint"
 
-# Twelve corpus records: keys 0..11, whole counts per record.
+# Twelve corpus records made up for the test: keys 0..11, whole counts per record.
 GOLDEN = [(0, "a b c", 2), (1, "a b c", 2), (2, "a b d", 3), (3, "a b d", 1), (4, "a b e", 4), (5, "a b f", 1),
       (6, "x y z", 1), (7, "x y z", 2), (8, "x y z", 2), (9, "x y w", 1), (10, "x y w", 1), (11, "q q q", 0)]
 

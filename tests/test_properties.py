@@ -97,6 +97,7 @@ def test_staged_flow_resumes_and_ignores_partial_stage(spark, small_dir):
 
 
 def test_snapshot_merge_is_idempotent_and_piecewise(spark):
+    # Counts made up for the test.
     base = spark.createDataFrame([("a b c", 1, 0), ("x y z", 2, 2)], "ngram string, r1 bigint, r2 bigint")
     batch1 = spark.createDataFrame([("a b c", 1, 1), ("n e w", 0, 3)], "ngram string, r1 bigint, r2 bigint")
     batch2 = spark.createDataFrame([("n e w", 5, 0)], "ngram string, r1 bigint, r2 bigint")
