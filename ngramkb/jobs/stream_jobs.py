@@ -79,9 +79,7 @@ GROUP BY 1, 2"""
 STREAM_SUGGESTIONS_SQL = PREDICT_NEXT_WORDS_SQL
 
 # Expected rows of stream_hourly_hit_rate.
-STREAM_HOURLY_HIT_RATE_SQL = "WITH " + _SUGGEST_SQL.replace(
-    "SELECT request_id, request_time, typed_word, context,",
-    "SELECT request_id, request_time, typed_word, context,", 1) + r""", outcome AS (
+STREAM_HOURLY_HIT_RATE_SQL = "WITH " + _SUGGEST_SQL + r""", outcome AS (
   SELECT r.request_id, make_timestamp((epoch_us(r.request_time) // 3600000000) * 3600000000) AS window_start,
          count(s.word) > 0 AS answered,
          coalesce(bool_or(s.word = regexp_replace(r.typed_word, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')), false) AS hit

@@ -171,3 +171,17 @@ def test_written_knowledge_base_is_in_position_order(spark):
         with open(f.replace("file://", ""), encoding="utf-8") as fh:
             got.extend(line.rstrip("\n") for line in fh)
     assert got == want
+
+
+def test_malformed_stage_lines_fail_the_job(spark):
+    # Stage lines made up for the test, each broken in one way.
+    for bad in ["a b c\t1", "a b c\t1\t2\t3", "a b c\t1\tx", "a b c\t 1\t2"]:
+        lines = spark.createDataFrame([(bad,)], "line string")
+        with pytest.raises(PySparkException):
+            stages.parse_count_lines(lines).collect()
+    for bad in ["3", "3\t0.1\t9", "x\t0.1", "3\tabc", "3\t1e"]:
+        lines = spark.createDataFrame([(bad,)], "line string")
+        with pytest.raises(PySparkException):
+            stages.parse_class_lines(lines).collect()
+    good = spark.createDataFrame([("3\t1.2360266157547809E-8",), ("4\t0.0",), ("5\t0.0123",)], "line string")
+    assert [r.p for r in stages.parse_class_lines(good).orderBy("r").collect()] == [1.2360266157547809e-8, 0.0, 0.0123]
