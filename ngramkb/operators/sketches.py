@@ -55,21 +55,32 @@ def count_quantiles(counts: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99,
     return est.select(F.inline(pairs)).select(F.col("q").cast("double"), F.col("value").cast("bigint"))
 
 
-def _local_heavy(slack: float):
+def _local_heavy(slack: float, compact_rows: int = 2_000_000):
+    def regroup(parts: list[pa.Table]) -> pa.Table:
+        grouped = pa.concat_tables(parts).group_by("ngram").aggregate([("occurrences", "sum")])
+        return grouped.rename_columns(["ngram", "occurrences"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: pa.Table | None = None
+        # Partial sums per Arrow batch, merged only when they grow past
+        # compact_rows, so a partition is summed in close to one pass.
+        parts: list[pa.Table] = []
+        held = 0
         total = 0
         for batch in batches:
             t = pa.Table.from_batches([batch])
             total += pc.sum(t["occurrences"]).as_py() or 0
-            part = t.group_by("ngram").aggregate([("occurrences", "sum")])
-            sums = part if sums is None else pa.concat_tables([sums, part]).group_by("ngram").aggregate(
-                [("occurrences_sum", "sum")]).rename_columns(["ngram", "occurrences_sum"])
-        if sums is not None and total > 0:
-            keep = sums.filter(pc.greater(sums["occurrences_sum"], slack * total))
+            part = regroup([t])
+            parts.append(part)
+            held += part.num_rows
+            if held > compact_rows and len(parts) > 1:
+                parts = [regroup(parts)]
+                held = parts[0].num_rows
+        if parts and total > 0:
+            sums = regroup(parts)
+            keep = sums.filter(pc.greater(sums["occurrences"], slack * total))
             yield pa.RecordBatch.from_pydict({
                 "ngram": keep["ngram"].combine_chunks(),
-                "local": keep["occurrences_sum"].cast(pa.int64()).combine_chunks(),
+                "local": keep["occurrences"].cast(pa.int64()).combine_chunks(),
                 "total": pa.array([0] * keep.num_rows, pa.int64()),
             })
         yield pa.RecordBatch.from_pydict({"ngram": pa.array([None], pa.string()),
