@@ -1,4 +1,7 @@
-"""Prepare a training corpus from raw documents: near-duplicates go, and benchmark passages with them.
+"""Prepare a training corpus from raw documents.
+
+Documents of poor quality, near-duplicates and texts that hold benchmark
+passages go, secrets are masked, and what is left is mixed by source.
 
 ``run(spark, tables_dir)`` applies :data:`STAGES` in order. Each stage gets the
 documents that the one before it kept, writes what it keeps as Parquet under
@@ -9,11 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ngramkb.llm import decontamination, jaccard_join
+from ngramkb.llm import decontamination, jaccard_join, mixing, quality, secret_scan
 from ngramkb.runtime import new_run_dir, stored
 from ngramkb.sources.tables import documents, read_table
 
 
+def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that the quality classifier rejects go."""
+    return quality.good_documents(docs, read_table(spark, tables_dir, "labels"), read_table(spark, tables_dir, "pages"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates stays."""
     return jaccard_join.one_of_each_class(docs)
@@ -24,9 +32,22 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
     return decontamination.without_benchmark_text(docs, read_table(spark, tables_dir, "benchmark"))
 
 
+def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in the texts are masked; all documents stay."""
+    return secret_scan.masked(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents of the mix, with the number of ``copies`` that each has in it."""
+    return mixing.mix_sources(docs).where("copies > 0").select(*docs.columns, "copies")
+
+
 STAGES = [
+    ("quality classifier", drop_poor_quality),
     ("n-gram Jaccard join", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_passages),
+    ("secret scans", mask_secrets),
+    ("mixing sources to target weights", mix_sources),
 ]
 
 

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ngramkb.llm.rows import join_rows, text_key
 from ngramkb.llm.wordhash import ALPHANUMERIC_WORDS, text_words
-from ngramkb.runtime import bounded_broadcast, new_run_dir, stored
+from ngramkb.runtime import new_run_dir, stored
 
 # Windows sent to the executors at a time; larger benchmarks take several passes.
 WINDOWS_PER_PASS = 500_000
@@ -140,16 +141,8 @@ def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 1
     Contaminated documents are told apart by id and text, so rows that repeat
     an id with a clean text stay.
     """
-    spark = docs.sparkSession
-    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("doc_id"), "text")
-    hit = stored(benchmark_hits(keyed, benchmark, width).where("n_hit > 0")
-                 .select(F.col("doc_id.doc_id").alias("_hit_id"), F.col("doc_id.text_key").alias("_hit_key")).distinct(),
-                 f"{new_run_dir(spark, 'benchmark-text')}/hit")
-    small = bounded_broadcast(hit)
-    return (docs.withColumn("_text_key", F.xxhash64("text"))
-            .join(hit if small is None else small, F.col("doc_id").eqNullSafe(F.col("_hit_id"))
-                  & (F.col("_text_key") == F.col("_hit_key")), "left_anti")
-            .select(*(F.col(f"`{c}`") for c in docs.columns)))
+    keyed = docs.select(F.struct("doc_id", text_key().alias("text_key")).alias("doc_id"), "text")
+    return join_rows(docs, benchmark_hits(keyed, benchmark, width).where("n_hit > 0").select("doc_id.*"), "left_anti")
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10,

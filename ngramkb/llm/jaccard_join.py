@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ngramkb.llm.components import connected_components
+from ngramkb.llm.rows import join_rows, text_key
 from ngramkb.llm.wordhash import mix, shingles, text_words
 from ngramkb.runtime import bounded_broadcast, new_run_dir, stored
 
@@ -166,7 +167,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     folder = new_run_dir(spark, "jaccard-join")
     bands, rows = band_plan(threshold, recall)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
-                        F.xxhash64("text").alias("text_key"))
+                        text_key().alias("text_key"))
     signed = stored(texts.mapInArrow(_signatures(width, bands, rows),
                                      "doc_id bigint, text_key bigint, key1 bigint, key2 bigint, n_grams bigint, "
                                      "bands array<bigint>"), f"{folder}/signatures")
@@ -214,31 +215,16 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
 def one_of_each_class(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` without near-duplicates: of each class the document with the smallest id stays.
 
-    Rows that repeat an id and its text are kept once, as are documents of a
-    class in which none has an id.
+    Rows that repeat an id and its text are kept once. Documents without an id
+    go if their class has one with an id; otherwise each of their texts stays once.
     """
-    spark = docs.sparkSession
-    found = stored(similarity_classes(docs, **settings), f"{new_run_dir(spark, 'one-of-each')}/classes")
-    keyed = docs.withColumns({"_text_key": F.xxhash64("text"), "_id": F.col("doc_id").cast("bigint")})
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    first = kept.groupBy("class_id", "doc_id").agg(F.min("text_key").alias("text_key"), F.count(F.lit(1)).alias("n"))
-    # Unrelated documents without an id share a null class id, so they are told apart by text.
-    first = first.where("class_id is not null").select("doc_id", "text_key", "n").union(
-        kept.where("class_id is null").groupBy("doc_id", "text_key").agg(F.count(F.lit(1)).alias("n")))
-    gone = (found.select("doc_id", "text_key").distinct().alias("f")
-            .join(first.alias("k"), F.col("f.doc_id").eqNullSafe(F.col("k.doc_id"))
-                  & (F.col("f.text_key") == F.col("k.text_key")), "left_anti"))
-
-    def listed(rows: DataFrame, how: str, frame: DataFrame) -> DataFrame:
-        rows = stored(rows.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")),
-                      f"{new_run_dir(spark, 'one-of-each')}/rows")
-        small = bounded_broadcast(rows)
-        rows = rows if small is None else small
-        return frame.join(rows, F.col("_id").eqNullSafe(F.col("_gone_id")) & (F.col("_text_key") == F.col("_gone_key")),
-                          how)
-
-    repeated = first.where("n > 1")
-    left = listed(gone, "left_anti", keyed)
-    single = listed(repeated, "left_anti", left)
-    once = listed(repeated, "left_semi", left).dropDuplicates(["_id", "_text_key"])
-    return single.union(once).select(*(F.col(f"`{c}`") for c in docs.columns))
+    found = stored(similarity_classes(docs, **settings), f"{new_run_dir(docs.sparkSession, 'one-of-each')}/classes")
+    rows = found.groupBy("class_id", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("n"))
+    named = rows.where("doc_id = class_id").groupBy("class_id").agg(F.min("text_key").alias("least_key"))
+    rows = rows.join(named, "class_id", "left").withColumn(
+        "stays", F.when(F.col("class_id").isNull(), True)
+        .otherwise(F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("least_key"))))
+    left = join_rows(docs, rows.where("not stays"), "left_anti")
+    repeated = rows.where("stays and n > 1")
+    once = join_rows(left, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return join_rows(left, repeated, "left_anti").union(once)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ngramkb.llm import decontamination, jaccard_join
+from ngramkb.llm import decontamination, jaccard_join, mixing, quality, secret_scan
 from ngramkb.sources.tables import documents, read_table
 
 
@@ -20,3 +20,29 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document in a mix in which sources weigh 5, 2, 1 and no text occurs more than twice."""
+    mixed = mixing.mix_sources(documents(spark, tables_dir))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def text_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, and the positions of all."""
+    found = secret_scan.find_secrets(documents(spark, tables_dir).select("doc_id", "text"))
+
+    def kind(name: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["name"] == name)).cast("bigint").alias(f"n_{name}")
+
+    base = secret_scan.written(F.filter("secrets", lambda s: s["name"] != secret_scan.MARKOV))
+    return found.select("doc_id", kind("assign"), kind("access"), kind("hex"),
+                        F.sha2(base.cast("binary"), 256).alias("base_sha256"),
+                        secret_scan.written(F.col("secrets")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of good quality of every document, from its text and its page's metadata."""
+    scores = quality.quality_scores(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"),
+                                    read_table(spark, tables_dir, "pages"))
+    return scores.select("doc_id", "quality", "good")
