@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ngramkb.llm import decontamination, jaccard_join, mixing, quality, secret_scan
+from ngramkb.llm import (decontamination, jaccard_join, license_scan, mixing, quality, repeated_passages,
+                         secret_scan, spot_signatures, toxicity)
 from ngramkb.sources.tables import documents, read_table
 
 
@@ -46,3 +47,30 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = quality.quality_scores(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"),
                                     read_table(spark, tables_dir, "pages"))
     return scores.select("doc_id", "quality", "good")
+
+
+def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, of its text with the last quarter replaced, and how alike they are."""
+    found = spot_signatures.edit_robustness(documents(spark, tables_dir))
+    return found.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                        spot_signatures.fingerprint(F.col("signatures")).alias("fingerprint"),
+                        spot_signatures.fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
+                        "near_edited", "near_next")
+
+
+def declared_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that documents declare, a row for each document and licence."""
+    return license_scan.find_licenses(documents(spark, tables_dir))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document: ``spam`` (text of poor quality) is judged first, ``toxic`` with its help."""
+    labels = read_table(spark, tables_dir, "labels").withColumn("spam", 1 - F.col("quality"))
+    scores = toxicity.toxicity_scores(documents(spark, tables_dir), labels, ("spam", "toxic"))
+    return scores.select("doc_id", F.col("spam").alias("spam_score"), F.col("toxic").alias("toxic_score"),
+                         (F.col("toxic") >= 0.5).alias("toxic"))
+
+
+def passages_in_common(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that occur, exactly or nearly, in more than one document."""
+    return repeated_passages.repeated_passages(documents(spark, tables_dir))

@@ -23,12 +23,6 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]+", 0, 32),
 }
-# Cheaper patterns that match somewhere in every text with a match long enough.
-_NEEDED = {
-    "assign": r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{8}""",
-    "access": r"AKIA[A-Z0-9]{12}",
-    "hex": r"[0-9a-f]{32}",
-}
 MARKOV = "markov"
 _STRING = r"[A-Za-z0-9+/_=-]"
 _CODES = 128  # the models cover ASCII characters; candidate strings have no others
@@ -40,6 +34,21 @@ def _text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def _has_long_string(least: int) -> Column:
+    # Tried only where a string begins, which most positions rule out at once.
+    return _text().rlike(rf"(?<![A-Za-z0-9+/_=-]){_STRING}{{{least}}}")
+
+
+def _may_have(kind: str) -> Column:
+    """True for every text with a match of this kind; cheap tests come first."""
+    text = _text()
+    if kind == "assign":
+        return (text.contains("=") | text.contains(":")) & text.rlike(PATTERNS[kind][0])
+    if kind == "access":
+        return text.contains("AKIA") & text.rlike("AKIA[A-Z0-9]{12}")
+    return _has_long_string(32) & text.rlike("[0-9a-f]{32}")
+
+
 def _matches(pattern: str, group: int) -> Column:
     """Array of ``(start, end, value)`` of all matches in the text, in code points.
 
@@ -63,7 +72,7 @@ def _matches(pattern: str, group: int) -> Column:
 def _base_matches(kind: str) -> Column:
     pattern, group, least = PATTERNS[kind]
     none = F.array().cast(_MATCHES)
-    return F.when(_text().rlike(_NEEDED[kind]),
+    return F.when(_may_have(kind),
                   F.filter(_matches(pattern, group), lambda m: F.char_length(m["value"]) >= least)).otherwise(none)
 
 
@@ -83,8 +92,7 @@ def train_markov(docs: DataFrame) -> list[float]:
     rest = _text()
     for kind in PATTERNS:
         rest = F.regexp_replace(rest, PATTERNS[kind][0] if kind != "hex" else r"[0-9a-f]{32,}", " ")
-    sampled = docs.where(_text().rlike(_NEEDED["assign"]) | _text().rlike(_NEEDED["access"])
-                         | _text().rlike(_NEEDED["hex"]))
+    sampled = docs.where(_may_have("assign") | _may_have("access") | _may_have("hex"))
     strings = sampled.select(F.explode(F.array(
         F.struct(F.lit(1).alias("random"), random.alias("strings")),
         F.struct(F.lit(0).alias("random"), F.regexp_extract_all(rest, F.lit(_STRING + "{4,}"), F.lit(0)).alias("strings"))
@@ -126,7 +134,7 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None, least_lengt
 
     base = F.array_sort(F.concat(*(_named(_base_matches(k), n, k) for n, k in enumerate(PATTERNS))))
     candidate = _STRING + "{" + str(least_length) + ",}"
-    more = F.when(_text().rlike(candidate), _named(F.filter(
+    more = F.when(_has_long_string(least_length), _named(F.filter(
         _matches(candidate, 0),
         lambda m: ~F.exists(F.col("_base"), lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
         & (ratio(m["value"]) >= least_ratio)), len(PATTERNS), MARKOV)).otherwise(none)
