@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ngramkb.llm import (decontamination, jaccard_join, license_scan, mixing, quality, repeated_passages,
-                         secret_scan, spot_signatures, toxicity)
+from ngramkb.llm import (decontamination, jaccard_join, katz, license_scan, mixing, quality,
+                         repeated_passages, secret_scan, spot_signatures, toxicity)
 from ngramkb.sources.tables import documents, read_table
 
 
@@ -74,3 +74,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passages_in_common(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that occur, exactly or nearly, in more than one document."""
     return repeated_passages.repeated_passages(documents(spark, tables_dir))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a backoff model learnt from six sevenths of them."""
+    seventh = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
+    return katz.score_texts(documents(spark, tables_dir), seventh == 2)
