@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Java regular expressions for one run of ASCII whitespace, and one word.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 WORD = r"[^ \t\n\x0B\f\r]+"
-_EDGE_WHITESPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+_WHITESPACE = " \t\n\x0b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,13 +24,17 @@ def pieces(text: Column | str) -> Column:
     return F.split(_col(text), WHITESPACE_RUN, -1)
 
 
+def trimmed(text: Column | str) -> Column:
+    """``text`` without ASCII whitespace at its ends; other line breaks and spaces belong to words."""
+    return F.btrim(_col(text), F.lit(_WHITESPACE))
+
+
 def trimmed_pieces(text: Column | str) -> Column:
     """Cut at runs of whitespace, ignoring leading and trailing runs.
 
     Null text gives null; text with no word gives an empty array.
     """
-    t = _col(text)
-    inner = F.regexp_replace(t, _EDGE_WHITESPACE, "")
+    inner = trimmed(text)
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, WHITESPACE_RUN, -1))
 
 

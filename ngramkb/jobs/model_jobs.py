@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ngramkb.functions.words import trimmed
 from ngramkb.operators import interpolation as ip
 from ngramkb.operators.prediction import request_contexts
 from ngramkb.operators.text_ngrams import ngram_occurrences
 from ngramkb.runtime import new_run_dir
 from ngramkb.sources import corpus, tables
 
-_EDGE_WHITESPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def interpolated_word_predictor(spark: SparkSession, tables_dir: str) -> DataFra
     counts = ip.TrigramCounts.from_rows(ip.three_piece_rows(_records(spark, tables_dir)), f"{run}/serving")
     reqs = request_contexts(tables.prediction_requests(spark, tables_dir))
     best = ip.best_words(counts, reqs.select(F.col("c1").alias("a"), F.col("c2").alias("b")), (l1, l2, l3))
-    typed = F.regexp_replace("typed_word", _EDGE_WHITESPACE, "")
+    typed = trimmed("typed_word")
     out = reqs.join(best, (reqs.c1 == best.a) & (reqs.c2 == best.b))
     return out.select("request_id", "rank", "word", "score", typed.alias("typed_word"),
                       F.when(F.col("typed_word").isNotNull(), F.col("word") == typed).alias("hit"))

@@ -75,7 +75,7 @@ def context_entropy(scored: DataFrame) -> DataFrame:
     entropy = F.log2(F.col("_mass")) - F.col("_plogp") / F.col("_mass")
     return stats.select(*CONTEXT, "n_positive",
                         F.when(F.col("n_positive") == 1, F.lit(0.0))
-                        .otherwise(F.greatest(entropy, F.lit(0.0))).alias("entropy"))
+                        .otherwise(F.least(F.greatest(entropy, F.lit(0.0)), F.log2("n_positive"))).alias("entropy"))
 
 
 def largest_contexts(scored: DataFrame, k: int = 20) -> DataFrame:

@@ -222,6 +222,9 @@ def fit_weights(features: DataFrame, tol: float = 1e-12) -> dict[int, tuple[np.n
             # Stop short of the boundary: the likelihood can fall to -inf there.
             s.step = 1.0 if limit >= 1.0 else FRACTION_TO_BOUNDARY * limit
             s.lam = _project(s.lam + s.step * d)
+    unsettled = [g for g, s in fits.items() if not s.done]
+    if unsettled:
+        raise RuntimeError(f"weights of groups {unsettled[:10]} did not settle in {MAX_PASSES} passes")
     return {g: (s.base if s.base is not None else s.lam, s.base_f, s.passes) for g, s in fits.items()}
 
 

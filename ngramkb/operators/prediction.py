@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ngramkb.functions.times import utc_day, utc_week_start
-from ngramkb.functions.words import normalized_text, trimmed_pieces
+from ngramkb.functions.words import normalized_text, trimmed, trimmed_pieces
 
 SUGGESTIONS = 3
-_EDGE_WHITESPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
 
 def request_contexts(requests: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def request_outcomes(requests: DataFrame, scored: DataFrame, k: int = SUGGESTION
     """
     typed = requests.where(F.col("typed_word").isNotNull())
     reqs = (typed.select("request_id", "request_time", "context",
-                         F.regexp_replace("typed_word", _EDGE_WHITESPACE, "").alias("_typed"))
+                         trimmed("typed_word").alias("_typed"))
             .withColumn("_pieces", trimmed_pieces("context"))
             .withColumn("c1", F.when(F.size("_pieces") == 2, F.col("_pieces")[0]))
             .withColumn("c2", F.when(F.size("_pieces") == 2, F.col("_pieces")[1])))

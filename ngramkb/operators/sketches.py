@@ -90,12 +90,12 @@ def _local_heavy(slack: float, compact_rows: int = 2_000_000):
 
 
 def heavy_hitters(records: DataFrame, share: float = 0.001, floor: float = 0.0005,
-                  slack: float = 0.0001, limit: int = 100) -> DataFrame:
+                  slack: float = 0.0001) -> DataFrame:
     """``(ngram, est_occurrences)``: n-grams above ``share`` of all occurrences.
 
     Everything above ``share * N`` is listed, nothing below ``floor * N``, and
     estimates are within ``slack * N`` of the true totals (see module notes).
-    At most ``limit`` rows, the largest estimates first.
+    All such n-grams are listed, in no order.
     """
     local = (records.select("ngram", F.col("occurrences").cast("bigint").alias("occurrences"))
              .mapInArrow(_local_heavy(slack), _LOCAL_SCHEMA))
@@ -103,6 +103,4 @@ def heavy_hitters(records: DataFrame, share: float = 0.001, floor: float = 0.000
     n_total = summed.where(F.col("ngram").isNull()).select(F.sum("total")).scalar()
     cut = (share - slack + floor) / 2
     return (summed.where(F.col("ngram").isNotNull() & (F.col("est") > F.lit(cut) * n_total))
-            .orderBy(F.col("est").desc(), F.col("ngram").asc())
-            .limit(limit)
             .select("ngram", F.col("est").cast("double").alias("est_occurrences")))

@@ -27,6 +27,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ngramkb.runtime import execute
 from ngramkb.sources import storage
 
 SNAPSHOT_COLUMNS = ("ngram", "r1", "r2", "in_snapshot", "in_corpus")
@@ -106,6 +107,7 @@ class CountSnapshot:
         """
         done = self.batches()
         if batch_id in done:
+            execute(batch)
             return self.read()
         delta = (batch.groupBy("ngram").agg(F.sum("r1").alias("r1"), F.sum("r2").alias("r2")))
         self._commit(delta, "delta", done + [batch_id])

@@ -7,6 +7,8 @@ a write that stopped part way.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -35,13 +37,21 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it already exists."""
-    p, fs = _path_and_fs(spark, path)
+    """Create a small file at once with all its text; fails if it already exists.
+
+    The text is written under a temporary name and renamed, so a reader never
+    sees a marker that is empty or cut short.
+    """
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    p, fs = _path_and_fs(spark, draft)
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not rename(spark, draft, path):
+        raise FileExistsError(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

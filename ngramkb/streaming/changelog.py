@@ -2,7 +2,7 @@
 
 A :class:`Changelog` stores each micro-batch's rows in a folder of its own,
 named by batch id. A batch replayed after a restart finds its folder committed
-and is skipped; an attempt that stopped half way is left aside and written
+and writes nothing; an attempt that stopped half way is left aside and written
 again under a new name. Readers see committed batches only.
 
 Tables kept this way are read either whole (appended facts) or by key, taking
@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ngramkb.runtime import execute
 from ngramkb.sources import storage
 
 
@@ -47,6 +48,7 @@ class Changelog:
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store one batch's rows; False when the batch was already stored."""
         if batch_id in self.committed():
+            execute(rows)
             return False
         path = f"{self.root}/{_batch_prefix(batch_id)}.{uuid.uuid4().hex[:8]}"
         rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)

@@ -15,17 +15,21 @@ batch changes nothing; the feed is read in arrival order across batches.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ngramkb.functions.times import utc_hour_start
+from ngramkb.functions.words import WHITESPACE_RUN, trimmed
 from ngramkb.operators.estimation import class_probabilities, frequency_class_stats
 from ngramkb.operators.feed import validate_feed_lines
 from ngramkb.operators.halves import split_by_parity
 from ngramkb.operators.ordering import exclusive_running_max
 from ngramkb.operators.prediction import best_continuations, request_contexts
+from ngramkb.runtime import execute
+from ngramkb.sources import storage
 from ngramkb.sources.snapshot import CountSnapshot
 from ngramkb.streaming.changelog import BatchState, Changelog
 
@@ -34,7 +38,6 @@ REQUEST_SCHEMA = "request_id bigint, request_time timestamp, context string, typ
 # Records whose event time is more than this before the running maximum are late.
 LATENESS_ALLOWANCE_MICROS = 2 * 3_600_000_000
 _HOUR_MICROS = 3_600_000_000
-_EDGE_WHITESPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: str, glob: str | None = None,
@@ -120,6 +123,17 @@ def dedup_feed(feed: DataFrame, out_dir: str) -> Changelog:
 
 # ---------------------------------------------------------------- half counts
 
+def stream_identity(spark: SparkSession, checkpoint: str) -> str:
+    """A name for the stream with this checkpoint folder, the same after every restart.
+
+    Batch numbers start at 0 in each stream, so a snapshot fed by several needs it to tell their batches apart.
+    """
+    path = f"{checkpoint}.identity"
+    if not storage.exists(spark, path):
+        storage.write_marker(spark, path, uuid.uuid4().hex)
+    return storage.read_marker(spark, path)
+
+
 def half_counts_stream(feed: DataFrame, out_dir: str,
                        after_batch: Callable[[CountSnapshot, int], None] | None = None) -> CountSnapshot:
     """Running half counts kept as a counts snapshot: each batch's counts are merged once.
@@ -131,9 +145,10 @@ def half_counts_stream(feed: DataFrame, out_dir: str,
     snapshot = CountSnapshot(spark, f"{out_dir}/counts")
     if snapshot.current_version() is None:
         snapshot.initialize(spark.createDataFrame([], "ngram string, r1 bigint, r2 bigint"), batch_id="empty")
+    stream = stream_identity(spark, f"{out_dir}/_checkpoints/half_counts")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        snapshot.merge(_valid_half_deltas(batch), batch_id=f"feed-batch-{batch_id}")
+        snapshot.merge(_valid_half_deltas(batch), batch_id=f"{stream}-{batch_id}")
         if after_batch is not None:
             after_batch(snapshot, batch_id)
 
@@ -164,8 +179,10 @@ def class_probability_stream(feed: DataFrame, out_dir: str) -> BatchState:
 
 def upsert_counts_stream(feed: DataFrame, snapshot: CountSnapshot, out_dir: str) -> CountSnapshot:
     """Merge each batch's half counts into the stored snapshot, once per batch id."""
+    stream = stream_identity(feed.sparkSession, f"{out_dir}/_checkpoints/upsert")
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        snapshot.merge(_valid_half_deltas(batch), batch_id=f"feed-batch-{batch_id}")
+        snapshot.merge(_valid_half_deltas(batch), batch_id=f"{stream}-{batch_id}")
 
     _for_each_new_record(feed, step, f"{out_dir}/_checkpoints/upsert")
     return snapshot
@@ -194,6 +211,7 @@ def windowed_counts_stream(feed: DataFrame, out_dir: str) -> tuple[Changelog, Ba
     def step(batch: DataFrame, batch_id: int) -> None:
         found = state.latest()
         if found is not None and found[0] >= batch_id:
+            execute(batch)
             return
         prev_max = found[1].get("max_event_micros") if found else None
         typed = validate_feed_lines(batch, keep=("event_time",)).where(F.col("reason").isNull())
@@ -255,9 +273,8 @@ def hourly_hit_rate_stream(requests: DataFrame, best: DataFrame, out_dir: str) -
     """Requests, answered requests and hits per UTC hour of request time; nothing is dropped as late."""
     words = best.groupBy("w1", "w2").agg(F.collect_list("word").alias("words"))
     reqs = (requests.where(F.col("typed_word").isNotNull())
-            .withColumn("_typed", F.regexp_replace("typed_word", _EDGE_WHITESPACE, ""))
-            .withColumn("_pieces", F.split(F.regexp_replace("context", _EDGE_WHITESPACE, ""),
-                                           r"[ \t\n\x0B\f\r]+", -1)))
+            .withColumn("_typed", trimmed("typed_word"))
+            .withColumn("_pieces", F.split(trimmed("context"), WHITESPACE_RUN, -1)))
     reqs = (reqs.withColumn("c1", F.when(F.size("_pieces") == 2, F.col("_pieces")[0]))
             .withColumn("c2", F.when(F.size("_pieces") == 2, F.col("_pieces")[1])))
     joined = reqs.join(words, (reqs.c1 == words.w1) & (reqs.c2 == words.w2), "left")

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ngramkb.functions.fields import strict_long
 from ngramkb.runtime import new_run_dir
 from ngramkb.streaming import feed_streams as fs
 
@@ -91,3 +92,31 @@ def test_quarantine_keeps_every_row_once(spark):
     assert good.count() + bad.count() == len(FEED)
     assert sorted(r.reason for r in bad.collect()) == ["bad_count", "null_line"]
     assert good.where(F.col("ngram").isNull()).count() == 0
+
+
+def test_stream_resumes_after_a_crash_before_the_batch_was_recorded(spark, tmp_path):
+    """The last batch's output is stored but not its commit record: a restart replays it and counts it once."""
+    schema = "ingest_time timestamp, event_time timestamp, source string, row_id bigint, line string"
+
+    def deliver(row_id: int) -> None:  # made-up feed lines
+        spark.sql(f"SELECT timestamp'2026-02-01 00:00:0{row_id}' AS ingest_time, timestamp'2026-02-01' AS event_time, "
+                  f"'s' AS source, CAST({row_id} AS BIGINT) AS row_id, 'a b c\t2000\t5' AS line"
+                  ).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+
+    def run():
+        feed = spark.readStream.schema(schema).parquet(str(tmp_path / "feed"))
+        return fs.running_half_counts(fs.half_counts_stream(feed, str(tmp_path / "out"))).collect()
+
+    deliver(0)
+    assert [tuple(r) for r in run()] == [("a b c", 5, 0)]
+    commits = tmp_path / "out" / "_checkpoints" / "half_counts" / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    deliver(1)
+    assert [tuple(r) for r in run()] == [("a b c", 5, 5)]
+
+
+def test_line_breaks_are_not_part_of_a_number(spark):
+    rows = spark.createDataFrame([("5\r",), ("5\n",), ("5",), ("+05",)], "t string")
+    assert [r[0] for r in rows.select(strict_long("t")).collect()] == [None, None, 5, 5]
