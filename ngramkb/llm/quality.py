@@ -168,9 +168,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, pages: DataFrame, labelle
             .select("good", F.concat(own_bins, F.coalesce("page_bins", no_page)).alias("bins"), "text", "doc_id"))
     rows = (seen.repartition(spark.sparkContext.defaultParallelism).select("good", "bins", "text")
             .mapInArrow(_features, "good double, bins array<int>, content array<double>").toArrow())
-    content = np.array(rows["content"].to_pylist(), float).reshape(rows.num_rows, -1)
-    if not rows.num_rows:
-        content = np.zeros((0, content_features(pa.array([""])).shape[1]))
+    n_content = content_features(pa.array([""])).shape[1]
+    content = np.array(rows["content"].to_pylist(), float).reshape(-1, n_content)
     metadata = np.array([_metadata_row(b) for b in rows["bins"].to_pylist()]).reshape(-1, METADATA_BINS)
     good = np.array([np.nan if g is None else g for g in rows["good"].to_pylist()], float)
     shuffled = np.random.default_rng(3).permutation(len(good))

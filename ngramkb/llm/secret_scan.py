@@ -34,9 +34,12 @@ def _text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def _has_long_string(least: int) -> Column:
-    # Tried only where a string begins, which most positions rule out at once.
-    return _text().rlike(rf"(?<![A-Za-z0-9+/_=-]){_STRING}{{{least}}}")
+def _with_long(docs: DataFrame, least: int) -> DataFrame:
+    """Adds ``_long``: whether the text has an unbroken string this long. Most texts need no further test."""
+    # Single characters in a class are looked up in a table, ranges are tried one by one. The pattern starts
+    # with the character before the string, which rules out most positions at once.
+    members = "".join(c for c in map(chr, range(48, 123)) if c.isalnum()) + "+/_=\\-"
+    return docs.withColumn("_long", F.concat(F.lit(" "), _text()).rlike(f"[^{members}][{members}]{{{least}}}"))
 
 
 def _may_have(kind: str) -> Column:
@@ -46,7 +49,7 @@ def _may_have(kind: str) -> Column:
         return (text.contains("=") | text.contains(":")) & text.rlike(PATTERNS[kind][0])
     if kind == "access":
         return text.contains("AKIA") & text.rlike("AKIA[A-Z0-9]{12}")
-    return _has_long_string(32) & text.rlike("[0-9a-f]{32}")
+    return F.col("_long") & text.rlike("[0-9a-f]{32}")
 
 
 def _matches(pattern: str, group: int) -> Column:
@@ -92,7 +95,7 @@ def train_markov(docs: DataFrame) -> list[float]:
     rest = _text()
     for kind in PATTERNS:
         rest = F.regexp_replace(rest, PATTERNS[kind][0] if kind != "hex" else r"[0-9a-f]{32,}", " ")
-    sampled = docs.where(_may_have("assign") | _may_have("access") | _may_have("hex"))
+    sampled = _with_long(docs, PATTERNS["hex"][2]).where(_may_have("assign") | _may_have("access") | _may_have("hex"))
     strings = sampled.select(F.explode(F.array(
         F.struct(F.lit(1).alias("random"), random.alias("strings")),
         F.struct(F.lit(0).alias("random"), F.regexp_extract_all(rest, F.lit(_STRING + "{4,}"), F.lit(0)).alias("strings"))
@@ -134,12 +137,12 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None, least_lengt
 
     base = F.array_sort(F.concat(*(_named(_base_matches(k), n, k) for n, k in enumerate(PATTERNS))))
     candidate = _STRING + "{" + str(least_length) + ",}"
-    more = F.when(_has_long_string(least_length), _named(F.filter(
+    more = F.when(F.col("_long"), _named(F.filter(
         _matches(candidate, 0),
         lambda m: ~F.exists(F.col("_base"), lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
         & (ratio(m["value"]) >= least_ratio)), len(PATTERNS), MARKOV)).otherwise(none)
-    return (docs.withColumn("_base", base)
-            .withColumn("secrets", F.array_sort(F.concat("_base", more))).drop("_base"))
+    return (_with_long(docs, min(least_length, PATTERNS["hex"][2])).withColumn("_base", base)
+            .withColumn("secrets", F.array_sort(F.concat("_base", more))).drop("_base", "_long"))
 
 
 def masked(docs: DataFrame, mask: str = "[secret]", **settings) -> DataFrame:
@@ -159,11 +162,11 @@ def masked(docs: DataFrame, mask: str = "[secret]", **settings) -> DataFrame:
     text = F.when(F.size("secrets") == 0, F.col("text")).otherwise(F.aggregate(
         "secrets", start, step,
         lambda state: F.concat(state["out"], F.col("text").substr((state["at"] + 1).cast("int"), F.char_length("text")))))
-    columns = {"text": text}
+    changed = found.withColumn("text", text)
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.size("secrets") == 0, F.col("n_chars")).otherwise(
-            F.char_length(text)).cast(docs.schema["n_chars"].dataType)
-    return found.withColumns(columns).select(*(F.col(f"`{c}`") for c in docs.columns))
+        changed = changed.withColumn("n_chars", F.when(F.size("secrets") == 0, F.col("n_chars"))
+                                     .otherwise(F.char_length("text")).cast(docs.schema["n_chars"].dataType))
+    return changed.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def written(spans: Column) -> Column:

@@ -23,6 +23,7 @@ from ngramkb.runtime import new_run_dir, stored
 
 LABELLED = 20_000
 WORDS_PER_CATEGORY = 200
+LEAST_SCORE = 2.5  # words below differ no more than chance would have it
 
 
 class WordSets:
@@ -55,7 +56,8 @@ def telling_words(sets: WordSets, label: np.ndarray, most: int) -> np.ndarray:
     n_yes, n_no = label.sum(), len(label) - label.sum()
     odds = np.log((yes + 0.5) / (n_yes - yes + 0.5)) - np.log((no + 0.5) / (n_no - no + 0.5))
     score = np.abs(odds) / np.sqrt(1 / (yes + 0.5) + 1 / (no + 0.5))
-    return np.sort(words[np.argsort(-score, kind="stable")[:most]])
+    best = np.argsort(-score, kind="stable")[:most]
+    return np.sort(words[best[score[best] >= LEAST_SCORE]])
 
 
 class ToxicityChain:
