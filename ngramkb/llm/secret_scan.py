@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Kinds in order of precedence, with their pattern, the group that holds the secret and its least length.
+# Where a match is always a whole run of characters, the pattern itself asks for that length: a text has few
+# long runs of hexadecimal digits, but a short one in nearly every word.
 PATTERNS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    "access": (r"AKIA[A-Z0-9]+", 0, 16),
-    "hex": (r"[0-9a-f]+", 0, 32),
+    "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
+    "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 MARKOV = "markov"
 _STRING = r"[A-Za-z0-9+/_=-]"
@@ -94,7 +96,7 @@ def train_markov(docs: DataFrame) -> list[float]:
     random = F.concat(*(F.transform(_base_matches(k), lambda m: m["value"]) for k in PATTERNS))
     rest = _text()
     for kind in PATTERNS:
-        rest = F.regexp_replace(rest, PATTERNS[kind][0] if kind != "hex" else r"[0-9a-f]{32,}", " ")
+        rest = F.regexp_replace(rest, PATTERNS[kind][0], " ")
     sampled = _with_long(docs, PATTERNS["hex"][2]).where(_may_have("assign") | _may_have("access") | _may_have("hex"))
     strings = sampled.select(F.explode(F.array(
         F.struct(F.lit(1).alias("random"), random.alias("strings")),
