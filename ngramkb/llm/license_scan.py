@@ -69,8 +69,11 @@ def _find(docs: DataFrame, templates: list[tuple[str, list[str]]], containment:
 
     text_words = F.regexp_extract_all(F.lower("text"), F.lit("[a-z0-9\\x80-\\uFFFF]+"), F.lit(0))
     cut = possible.select("doc_id", text_words.alias("words")).where("size(words) > 1")
-    windows = cut.select("doc_id", "words", F.explode(F.sequence(F.lit(1), F.size("words"), F.lit(step))).alias("at"))
-    windows = (windows.select("doc_id", _pairs(F.slice("words", F.col("at"), width)).alias("pairs"))
+    # The same words rule out most windows; what is left goes on without the rest of the text.
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(step))
+    telling = F.array(*map(F.lit, sorted(needed)))
+    held = F.filter(F.transform(starts, lambda at: F.slice("words", at, width)), lambda w: F.arrays_overlap(w, telling))
+    windows = (cut.select("doc_id", F.explode(held).alias("window")).select("doc_id", _pairs(F.col("window")).alias("pairs"))
                .where("size(pairs) > 0"))
     table = docs.sparkSession.createDataFrame(templates, "license string, words array<string>")
     keys = (table.select("license", _pairs(F.col("words")).alias("template"))
