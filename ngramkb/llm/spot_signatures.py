@@ -50,11 +50,15 @@ def spot_signatures(text: Column, anchors: tuple[str, ...] = ANCHORS, common: tu
             F.translate(F.coalesce(F.get(all_words, at + k), F.lit("")), _MARK, "") for k in range(1, chain)]
         return F.when(word.startswith(_MARK), F.xxhash64(*chained).bitwiseAND(F.lit(0xFFFFFFFF)))
 
-    spots = F.transform(F.array(words), lambda w: F.transform(w, lambda x, i: spot(x, i, w)))
-    spots = F.array_sort(F.array_distinct(F.filter(F.get(spots, 0), lambda s: s.isNotNull())))
-    only_common = F.translate(marked, _MARK + " ", "") == ""
-    whole = F.array(F.xxhash64(plain).bitwiseAND(F.lit(0xFFFFFFFF)))
-    return F.when(F.trim(plain) == "", F.array().cast("array<bigint>")).when(only_common, whole).otherwise(spots)
+    def signatures(all_words: Column) -> Column:
+        spots = F.filter(F.transform(all_words, lambda w, i: spot(w, i, all_words)), lambda s: s.isNotNull())
+        whole = F.array(F.xxhash64(plain).bitwiseAND(F.lit(0xFFFFFFFF)))
+        has_content = F.exists(all_words, lambda w: F.translate(w, _MARK, "") != "")
+        return (F.when(has_content, F.array_sort(F.array_distinct(spots)))
+                .when(F.trim(plain) == "", F.array().cast("array<bigint>")).otherwise(whole))
+
+    # As the element of an array, the words are worked out once for all their uses.
+    return F.get(F.transform(F.array(words), signatures), 0)
 
 
 def likeness(a: Column, b: Column, least: float = 0.2) -> Column:
