@@ -48,10 +48,14 @@ def content_features(texts: pa.Array) -> np.ndarray:
     borders = borders - borders[0]
     size = np.diff(borders)
     columns = [np.log1p(size)]
+    filled = np.flatnonzero(size)
     for members in _BYTE_CLASSES.values():
-        table = np.zeros(256, np.int64)
+        table = np.zeros(256, np.uint8)
         table[list(members)] = 1
-        share = np.diff(np.r_[0, np.cumsum(table[data])][borders]) / np.maximum(size, 1)
+        found = np.zeros(n, np.int64)
+        if len(filled):
+            found[filled] = np.add.reduceat(table[data], borders[filled], dtype=np.int64)
+        share = found / np.maximum(size, 1)
         columns += [share, np.sqrt(share)]
     words, offsets = text_words(texts)
     n_words = np.diff(offsets)
@@ -122,7 +126,7 @@ class QualityModel:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(start, 500) for whole in batches for start in range(0, whole.num_rows, 500)):
         rows = content_features(batch["text"])
         yield pa.RecordBatch.from_arrays([batch["good"], batch["bins"], pa.array(rows.tolist(), pa.list_(pa.float64()))],
                                          ["good", "bins", "content"])
@@ -131,8 +135,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _content_logits(model: Logistic):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], batch["text_key"], batch["bins"], pa.array(model.logit(content_features(batch["text"])))],
                     ["doc_id", "text_key", "bins", "content_logit"])
