@@ -6,11 +6,13 @@ import bisect
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from conftest import data_root, duck_over
 from ngramkb.jobs import sketch_jobs
 from ngramkb.operators import interpolation as ip
+from ngramkb.operators import sketches
 from ngramkb.runtime import new_run_dir
 
 RECORD_SCHEMA = "row_id bigint, ngram string, occurrences bigint"
@@ -53,6 +55,21 @@ def test_sketch_error_bounds(spark, mid_dir):
     assert abs(got.ngrams - ngrams) <= 0.02 * ngrams and abs(got.contexts - ctx) <= 0.02 * ctx
 
 
+def test_partition_sums_stay_bounded_and_close():
+    rng = np.random.default_rng(4)
+    batches = [pa.RecordBatch.from_pydict({
+        "ngram": [f"rare {i} {k}" for k in range(300)] + ["often", "seldom"],
+        "occurrences": [*rng.integers(1, 4, 300).tolist(), 60, 12]}) for i in range(40)]
+    total = sum(sum(b["occurrences"].to_pylist()) for b in batches)
+    entries, slack = 400, 0.01
+    found = pa.Table.from_batches(list(sketches._local_heavy(slack, entries)(iter(batches)))).to_pylist()
+    sums = {r["ngram"]: r["local"] for r in found if r["ngram"] is not None}
+    assert [r["total"] for r in found if r["ngram"] is None] == [total]
+    assert set(sums) == {"often", "seldom"} and len(sums) < entries
+    for ngram, true in (("often", 2400), ("seldom", 480)):
+        assert true - total / entries <= sums[ngram] <= true
+
+
 def _toy_records(spark):
     # A small made-up corpus: even keys train, odd keys are held out.
     rng = np.random.default_rng(7)
