@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+BLOCK = 2048
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
@@ -24,13 +26,18 @@ class Logistic:
         self.coef = np.zeros(x.shape[1] + 1)
         self.coef[-1] = np.log(share / (1 - share))
         if len(y) and 0 < y.sum() < len(y):
-            z = np.c_[(x - self.mean) / self.scale, np.ones(len(x))]
-            ridge = np.full(z.shape[1], penalty)
+            ridge = np.full(len(self.coef), penalty)
             ridge[-1] = 1e-6
             for _ in range(50):
-                p = sigmoid(z @ self.coef)
-                slope = z.T @ (weight * (y - p)) - ridge * self.coef
-                curve = (z * (weight * p * (1 - p))[:, None]).T @ z + np.diag(ridge)
+                slope, curve = -ridge * self.coef, np.diag(ridge)
+                # Block by block, so there is no second table as large as x.
+                for low in range(0, len(x), BLOCK):
+                    rows = slice(low, low + BLOCK)
+                    z = (x[rows] - self.mean) / self.scale
+                    z = np.c_[z, np.ones(len(z))]
+                    p = sigmoid(z @ self.coef)
+                    slope += z.T @ (weight[rows] * (y[rows] - p))
+                    curve += (z * (weight[rows] * p * (1 - p))[:, None]).T @ z
                 step = np.linalg.solve(curve, slope)
                 self.coef += step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
                 if np.abs(step).max() < 1e-6:
