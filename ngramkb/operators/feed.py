@@ -86,17 +86,20 @@ def exact_group_quantile(values: DataFrame, keys: list[str], value: str, q: floa
     plan_side = plan_side if plan_side is not None else plan
     cand = (tagged.drop("_n", "_k", "_lo", "_hi").join(plan_side, keys)
             .where(~F.col("_ok") | ((v >= F.col("_lo")) & (v <= F.col("_hi")))))
-    order = Window.partitionBy(*keys).orderBy(v)
-    ranked = cand.withColumn("_rn", F.row_number().over(order))
+    # Equal values are counted before the ranking, so a common value is one row of it.
     target = F.when(F.col("_ok"), F.col("_k") - F.col("_below")).otherwise(F.col("_k"))
-    return ranked.where(F.col("_rn") == target).select(*keys, v.alias("quantile"))
+    tied = cand.groupBy(*keys, value, target.alias("_target")).agg(F.count(F.lit(1)).alias("_ties"))
+    ranked = tied.withColumn("_upto", F.sum("_ties").over(Window.partitionBy(*keys).orderBy(v)))
+    return (ranked.where((F.col("_upto") >= F.col("_target")) & (F.col("_upto") - F.col("_ties") < F.col("_target")))
+            .select(*keys, v.alias("quantile")))
 
 
 def lateness_by_source(feed: DataFrame) -> DataFrame:
     """``(source, day, records, late_1h, max_lag_s, p99_lag_s)`` per source and UTC day."""
     first = first_deliveries(feed).where(F.col("event_time").isNotNull())
-    lags = first.select("source", utc_day("first_ingest").alias("day"),
-                        seconds_between("first_ingest", "event_time").alias("lag"))
+    # Kept, as the statistics and each step of the quantile read them.
+    lags = reliable_checkpoint(first.select("source", utc_day("first_ingest").alias("day"),
+                                            seconds_between("first_ingest", "event_time").alias("lag")))
     stats = lags.groupBy("source", "day").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("lag") > 3600, True)).alias("late_1h"),
