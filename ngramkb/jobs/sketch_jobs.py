@@ -8,7 +8,6 @@ they check the error bounds, not equality.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ngramkb.jobs.analysis_jobs import _TYPED_RECORDS_SQL
 from ngramkb.jobs.corpus_jobs import _CORPUS_RECORDS_SQL
@@ -42,9 +41,8 @@ def approx_distinct_ngrams_per_year(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def approx_top_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 100 most frequent of the n-grams above 0.1% of all occurrences."""
-    found = sketches.heavy_hitters(corpus.ngram_counts(tables.corpus_lines(spark, tables_dir)))
-    return found.orderBy(F.desc("est_occurrences"), "ngram").limit(100)
+    """Every n-gram above 0.1% of all occurrences, with its estimated count."""
+    return sketches.heavy_hitters(corpus.ngram_counts(tables.corpus_lines(spark, tables_dir)))
 
 
 def approx_class_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,15 +34,11 @@ def test_sketch_error_bounds(spark, mid_dir):
     n_total = totals[0][2]
     true = {g: t for g, t, _ in totals}
     heavy = sketch_jobs.approx_top_ngrams(spark, mid_dir).collect()
-    assert 0 < len(heavy) <= 100
     assert all(true[r.ngram] >= 0.0005 * n_total for r in heavy)
     assert all(abs(r.est_occurrences - true[r.ngram]) <= 0.0001 * n_total for r in heavy)
     listed = {r.ngram for r in heavy}
     must = {g for g, t in true.items() if t > 0.001 * n_total}
-    if len(must) <= 100:
-        assert must <= listed
-    else:
-        assert len(listed) == 100 and listed <= must
+    assert must and must <= listed
 
     rs = sorted(v for (v,) in con.execute(sketch_jobs.EXACT_CLASS_TOTALS_SQL).fetchall())
     m = len(rs)
