@@ -103,6 +103,23 @@ def deleted_estimation(counts: DataFrame) -> DataFrame:
     return own_tables.select("r", "t_r", "n_r", class_probability(F.col("t_r"), total, F.col("n_r")).alias("p"))
 
 
+def held_out_log_likelihood(counts: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(estimator, r, ngrams, held_out, p, log_likelihood)``: how well classes explain the second half.
+
+    Estimator 'total' classes an n-gram by ``r1 + r2`` and takes ``p`` from
+    ``classes``; 'half' classes it by ``r1`` and takes :func:`deleted_estimation`.
+    ``held_out`` sums ``r2`` over the class. The likelihood is null where the
+    estimator gives no probability or 0. ``counts`` should be stored.
+    """
+    held = (counts.where("r2 > 0").selectExpr("r2", "stack(2, 'total', r1 + r2, 'half', r1) AS (estimator, r)")
+            .groupBy("estimator", "r").agg(F.count(F.lit(1)).alias("ngrams"), F.sum("r2").alias("held_out")))
+    estimates = (classes.select(F.lit("total").alias("estimator"), "r", "p")
+                 .unionByName(deleted_estimation(counts).select(F.lit("half").alias("estimator"), "r", "p")))
+    return held.join(estimates, ["estimator", "r"], "left").select(
+        "estimator", "r", "ngrams", "held_out", "p",
+        F.when(F.col("p") > 0, F.col("held_out") * F.ln("p")).alias("log_likelihood"))
+
+
 def good_turing_classes(stats: DataFrame) -> DataFrame:
     """Good-Turing view of the frequency classes, beside the held-out estimate.
 
