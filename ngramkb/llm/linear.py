@@ -20,7 +20,8 @@ class Logistic:
     def fit(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, penalty: float = 1.0) -> Logistic:
         weight = np.ones(len(y)) if weight is None else weight
         self.mean = x.mean(0) if len(x) else np.zeros(x.shape[1])
-        self.scale = (x.std(0) if len(x) else np.zeros(x.shape[1])) + 1e-9
+        # Column by column, for the same reason as the blocks below.
+        self.scale = np.array([column.std() if len(x) else 0.0 for column in x.T]) + 1e-9
         self.scale[self.scale < 1e-6] = 1e9  # a constant column says nothing
         share = (float((weight * y).sum()) + 0.5) / (float(weight.sum()) + 1)
         self.coef = np.zeros(x.shape[1] + 1)
@@ -45,7 +46,9 @@ class Logistic:
         return self
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return np.clip((x - self.mean) / self.scale, -20, 20) @ self.coef[:-1] + self.coef[-1]
+        blocks = [np.clip((x[low:low + BLOCK] - self.mean) / self.scale, -20, 20) @ self.coef[:-1]
+                  for low in range(0, len(x), BLOCK)]
+        return np.concatenate([np.zeros(0), *blocks]) + self.coef[-1]
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         return sigmoid(self.logit(x))

@@ -68,7 +68,7 @@ def content_features(texts: pa.Array) -> np.ndarray:
 
 
 def _metadata_row(bins: list[int] | None) -> np.ndarray:
-    row = np.zeros(METADATA_BINS)
+    row = np.zeros(METADATA_BINS, np.uint8)
     row[list(bins or ())] = 1
     return row
 
@@ -174,7 +174,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, pages: DataFrame, labelle
             .mapInArrow(_features, "good double, bins array<int>, content array<double>").toArrow())
     n_content = content_features(pa.array([""])).shape[1]
     content = np.array(rows["content"].to_pylist(), float).reshape(-1, n_content)
-    metadata = np.array([_metadata_row(b) for b in rows["bins"].to_pylist()]).reshape(-1, METADATA_BINS)
+    metadata = np.array([_metadata_row(b) for b in rows["bins"].to_pylist()], np.uint8).reshape(-1, METADATA_BINS)
     good = np.array([np.nan if g is None else g for g in rows["good"].to_pylist()], float)
     shuffled = np.random.default_rng(3).permutation(len(good))
     has, none = shuffled[~np.isnan(good[shuffled])], shuffled[np.isnan(good[shuffled])]
