@@ -3,13 +3,14 @@
 The model has word pairs over single words. A pair seen in training has its
 Good-Turing discounted share of its first word's uses; any other word is
 scored by the single-word model, times the backoff weight of the first word,
-which makes the probabilities of all words after it add up to one. The
-single-word model counts every word of the corpus.
-
-Pairs are kept for the :data:`VOCABULARY` most frequent words, whose numbers
-fit 16 bits, so a pair is one 32-bit key; rarer words always back off. Pair
-counts lie in a table partitioned by a hash of the key, and texts send the
-keys they need to those partitions, packed in arrays.
+which makes the probabilities of all words after it add up to one. Both
+models count every word of the corpus.
+
+Pair counts lie in a table of packed parts. Texts send the keys they need to
+those parts, packed in arrays. Figures of the :data:`FREQUENT` most frequent
+words are held by every task; those of the others are joined by hash. All
+pairs that end in the same rarer word lie in one part, which so knows how
+often that word is used.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ngramkb.llm.wordhash import text_words
+from ngramkb.llm.wordhash import mix, text_words
 from ngramkb.runtime import new_run_dir, stored
 
-VOCABULARY = (1 << 16) - 3
+FREQUENT = (1 << 16) - 3
 DISCOUNTED = 5  # counts above this are trusted as they are
 PAIRS_PER_PART = 4_000_000
-_END, _START, _RARE = VOCABULARY, VOCABULARY + 1, VOCABULARY + 2
-_END_HASH = np.uint64(0x5BD1E995)
+_END, _START, _RARE = FREQUENT, FREQUENT + 1, FREQUENT + 2
+_END_HASH, _START_HASH = np.uint64(0x5BD1E995), np.uint64(0x1B873593)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,8 +45,12 @@ class Vocabulary:
     def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, types: int, ends: int):
         order = np.argsort(words)
         self.words, self.total, self.types = words[order], total, types
-        self.counts = np.r_[counts[order], np.zeros(VOCABULARY - len(words), np.int64), ends, ends, 0]
-        self.single = np.log10((self.counts + 1) / (total + types + 1))
+        self.counts = np.r_[counts[order], np.zeros(FREQUENT - len(words), np.int64), ends, ends, 0]
+        self.single = self.single_of(self.counts)
+
+    def single_of(self, counts: np.ndarray) -> np.ndarray:
+        """Log10 probability under single words of words with these counts."""
+        return np.log10((counts + 1) / (self.total + self.types + 1))
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         out = np.full(len(hashes), _RARE, np.uint32)
@@ -54,19 +59,26 @@ class Vocabulary:
             known = self.words[at] == hashes
             out[known] = at[known]
         out[hashes == _END_HASH] = _END
+        out[hashes == _START_HASH] = _START
         return out
 
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """``(hashes, offsets, text of each token, number of the word before, number of the word)``."""
-        hashes, offsets = tokens(texts)
-        own = self.numbers(hashes)
-        before = np.r_[np.uint32(_START), own[:-1]] if len(own) else own
-        before[offsets[:-1]] = _START
-        return hashes, offsets, np.repeat(np.arange(len(texts)), np.diff(offsets)), before, own
+
+def text_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(first, second, offsets)``: hashes of each token and of the one before it."""
+    second, offsets = tokens(texts)
+    first = np.r_[_START_HASH, second[:-1]] if len(second) else second
+    first[offsets[:-1]] = _START_HASH
+    return first, second, offsets
 
 
-def _part(keys: np.ndarray, parts: int) -> np.ndarray:
-    return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(parts)
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(mix(first) + second)
+
+
+def _parts(words: Vocabulary, keys: np.ndarray, second: np.ndarray, parts: int) -> np.ndarray:
+    """Part of each pair: by its second word if that is rare, else by the whole pair."""
+    by = np.where(words.numbers(second) == _RARE, second, keys)
+    return ((by * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(parts)
 
 
 def _slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -83,45 +95,77 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
+def _added_up(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different pair once with all its counts, in order of the second word (which then packs well)."""
+    keys = pair_keys(first, second)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    counts, once = np.add.reduceat(counts[order], starts), order[starts]
+    order = np.argsort(second[once])
+    return first[once][order], second[once][order], counts[order]
+
+
 def _count_pairs(vocabulary, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Vocabulary = vocabulary.value
         for batch in batches:
             found = []
             for b in _slices(batch):
-                _, _, _, before, own = words.pairs(b["text"])
-                kept = (before != _RARE) & (own != _RARE)
-                found.append(np.unique((before[kept] << np.uint32(16)) | own[kept], return_counts=True))
-            keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-            n = np.bincount(at, np.concatenate([c for _, c in found]), len(keys)).astype(np.uint32)
-            part = _part(keys, parts)
+                first, second, _ = text_pairs(b["text"])
+                found.append(_added_up(first, second, np.ones(len(first), np.int64)))
+            if not found:
+                continue
+            first, second, n = _added_up(*(np.concatenate(x) for x in zip(*found)))
+            part = _parts(vocabulary.value, pair_keys(first, second), second, parts)
             for p in np.unique(part):
+                mine = part == p
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(p)]), pa.array([keys[part == p].tobytes()]), pa.array([n[part == p].tobytes()])],
-                    ["part", "keys", "counts"])
+                    [pa.array([int(p)]), *(pa.array([x[mine].tobytes()]) for x in (first, second, n))],
+                    ["part", "first", "second", "counts"])
     return run
 
 
 def _merge_pairs(table: pa.Table) -> pa.Table:
-    keys, at = np.unique(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint32), return_inverse=True)
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-    n = np.bincount(at, counts, len(keys)).astype(np.int64)
-    return pa.table({"part": [table["part"][0].as_py()], "keys": [keys.tobytes()], "counts": [n.tobytes()]})
+    merged = _added_up(*(np.frombuffer(b"".join(table[c].to_pylist()), kind)
+                         for c, kind in (("first", np.uint64), ("second", np.uint64), ("counts", np.int64))))
+    return pa.table({"part": [table["part"][0].as_py()]} | {c: [x.tobytes()] for c, x in zip(("first", "second", "counts"), merged)})
+
+
+def _unpacked(words: Vocabulary, first: bytes, second: bytes, counts: bytes) -> tuple[np.ndarray, ...]:
+    """``(first, second, counts, single-word score of the second word)`` of a part's pairs."""
+    first, second = np.frombuffer(first, np.uint64), np.frombuffer(second, np.uint64)
+    counts, number = np.frombuffer(counts, np.int64), words.numbers(second)
+    single, rare = words.single[number], number == _RARE
+    _, at = np.unique(second[rare], return_inverse=True)
+    single[rare] = words.single_of(np.bincount(at, counts[rare]))[at]
+    return first, second, counts, single
+
 
+def _kept(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    return counts * np.r_[1.0, discount, 1.0][np.minimum(counts, DISCOUNTED + 1)]
 
-def _context_sums(vocabulary):
-    """Per first word: pairs of each count up to DISCOUNTED, uses in more frequent pairs, single-word mass seen."""
+
+def _count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many pairs have each count up to DISCOUNTED + 1."""
+    for batch in batches:
+        for counts in batch["counts"].to_pylist():
+            n = np.bincount(np.minimum(np.frombuffer(counts, np.int64), DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(1, DISCOUNTED + 2)), pa.array(n[1:-1])], ["r", "n"])
+
+
+def _context_sums(vocabulary, discount: np.ndarray):
+    """Per part and first word: its uses, what the discounts leave of them, and the single-word mass of the words seen after it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        single = 10 ** vocabulary.value.single
+        words: Vocabulary = vocabulary.value
         for batch in batches:
-            for keys, counts in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist()):
-                keys, counts = np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.int64)
-                context, at = np.unique(keys >> np.uint32(16), return_inverse=True)
-                sums = [np.bincount(at, counts == r, len(context)) for r in range(1, DISCOUNTED + 2)]
-                sums += [np.bincount(at, np.where(counts > DISCOUNTED, counts, 0), len(context)),
-                         np.bincount(at, single[keys & np.uint32(0xFFFF)], len(context))]
-                yield pa.RecordBatch.from_arrays([pa.array(context.astype(np.int64)), *map(pa.array, sums)],
-                                                 ["context", *(f"s{k}" for k in range(len(sums)))])
+            for part, *packed in zip(*(batch[c].to_pylist() for c in ("part", "first", "second", "counts"))):
+                first, _, counts, single = _unpacked(words, *packed)
+                context, at = np.unique(first, return_inverse=True)
+                sums = [np.bincount(at, x, len(context)) for x in (counts, _kept(counts, discount), 10 ** single)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(context), part)), pa.array(context.view(np.int64)),
+                     pa.array(words.numbers(context).astype(np.int32)), *map(pa.array, sums)],
+                    ["part", "word", "number", "uses", "seen", "mass"])
     return run
 
 
@@ -139,68 +183,87 @@ def discounts(of_count: np.ndarray) -> np.ndarray:
 
 
 def _own_part(model):
-    """What a text's words say by themselves, and the keys it needs from the pair table."""
+    """What a text's frequent words say by themselves, and its rarer words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, backoff, _ = model.value
+        words, backoff, _, _ = model.value
         for batch in batches:
             for b in _slices(batch):
-                hashes, offsets, text, before, own = words.pairs(b["text"])
+                hashes, offsets = tokens(b["text"])
+                text, own = np.repeat(np.arange(len(b)), np.diff(offsets)), words.numbers(hashes)
                 rare = own == _RARE
 
-                def per_text(values: np.ndarray) -> pa.Array:
-                    return pa.array(np.bincount(text, values, len(b)))
+                def per_text(values: np.ndarray) -> np.ndarray:
+                    return np.bincount(text, values, len(b))
 
                 rare_words = pa.ListArray.from_arrays(
                     pa.array(np.r_[0, np.cumsum(np.bincount(text[rare], minlength=len(b)))].astype(np.int32)),
                     pa.array(hashes[rare].view(np.int64)))
+                # Every word but the end is the one before another; the start is before the first.
                 yield pa.RecordBatch.from_arrays(
                     [b["doc_id"], b["row"], b["held_out"], pa.array(np.diff(offsets)),
-                     per_text((~rare) & (words.counts[own] > 0)).cast(pa.int64()),
-                     per_text(np.where(rare, 0, words.single[own])), per_text(backoff[before]), rare_words],
+                     pa.array(per_text((~rare) & (words.counts[own] > 0)).astype(np.int64)),
+                     pa.array(per_text(np.where(rare, 0, words.single[own]))),
+                     pa.array(per_text(backoff[own]) + backoff[_START]), rare_words],
                     ["doc_id", "row", "held_out", "n_tokens", "n_known", "single", "backoff", "rare"])
     return run
 
 
 def _requests(model, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, _, _ = model.value
+        words = model.value[0]
         for batch in (b for whole in batches for b in _slices(whole, 50_000)):  # texts are numbered in 16 bits
             found, low = [], 0
             for b in _slices(batch):
-                _, _, text, before, own = words.pairs(b["text"])
-                kept = (before != _RARE) & (own != _RARE)
-                found.append(((before[kept] << np.uint32(16)) | own[kept], (text[kept] + low).astype(np.uint32)))
+                first, second, offsets = text_pairs(b["text"])
+                keys = pair_keys(first, second)
+                found.append((keys, _parts(words, keys, second, parts).astype(np.uint32),
+                              np.repeat(np.arange(low, low + len(b), dtype=np.uint32), np.diff(offsets))))
                 low += len(b)
-            keys, text = (np.concatenate(x) for x in zip(*found))
-            part, rows = _part(keys, parts), batch["row"].to_numpy()
+            (keys, part, text), rows = (np.concatenate(x) for x in zip(*found)), batch["row"].to_numpy()
             for p in np.unique(part):
                 mine = np.flatnonzero(part == p)
-                mine = mine[np.argsort(keys[mine], kind="stable")]
+                mine = mine[np.argsort(keys[mine])]
+                different, repeats = np.unique(keys[mine], return_counts=True)
                 used, at = np.unique(text[mine], return_inverse=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(p)]), pa.array([keys[mine].tobytes()]), pa.array([at.astype(np.uint16).tobytes()], pa.binary()),
-                     pa.array([rows[used].tobytes()])], ["part", "keys", "texts", "rows"])
+                    [pa.array([int(p)]), *(pa.array([x.tobytes()]) for x in (
+                        different, repeats.astype(np.uint32), at.astype(np.uint16), rows[used]))],
+                    ["part", "keys", "repeats", "texts", "rows"])
     return run
 
 
+def _pack_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        part, word, change = (batch[c].to_numpy() for c in ("part", "word", "change"))
+        for p in np.unique(part):
+            yield pa.RecordBatch.from_arrays([pa.array([int(p)]), pa.array([word[part == p].tobytes()]),
+                                              pa.array([change[part == p].tobytes()])], ["part", "words", "changes"])
+
+
 def _answers(model):
     """Per text: what its seen pairs add to the backed-off score."""
     def run(_: tuple, asked: pa.Table, known: pa.Table) -> pa.Table:
-        words, backoff, (discount, share) = model.value
+        words, _, frequent_change, discount = model.value
         rows, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
         if known.num_rows and asked.num_rows:
-            pair = np.frombuffer(known["keys"][0].as_py(), np.uint32)
-            count = np.frombuffer(known["counts"][0].as_py(), np.int64)
-            first, second = pair >> np.uint32(16), pair & np.uint32(0xFFFF)
-            kept = count * np.r_[1.0, discount, 1.0][np.minimum(count, DISCOUNTED + 1)]
-            gain = np.log10(kept) + share[first] - words.single[second] - backoff[first]
-            for k in range(asked.num_rows):
-                keys = np.frombuffer(asked["keys"][k].as_py(), np.uint32)
-                text = np.frombuffer(asked["texts"][k].as_py(), np.uint16)
+            first, second, counts, single = _unpacked(words, *(known[c][0].as_py() for c in ("first", "second", "counts")))
+            number = words.numbers(first)
+            change, rare = frequent_change[number], number == _RARE
+            context, of_context = (np.frombuffer(b"".join(x for x in asked[c].to_pylist() if x is not None), kind)
+                                   for c, kind in (("words", np.uint64), ("changes", np.float64)))
+            order = np.argsort(context)
+            change[rare] = of_context[order[np.searchsorted(context, first[rare], sorter=order)]]
+            gain, pair = np.log10(_kept(counts, discount)) + change - single, pair_keys(first, second)
+            order = np.argsort(pair)
+            pair, gain = pair[order], gain[order]
+            for keys, repeats, text, own in zip(*(asked[c].to_pylist() for c in ("keys", "repeats", "texts", "rows"))):
+                if keys is None:
+                    continue
+                keys, own = np.frombuffer(keys, np.uint64), np.frombuffer(own, np.int64)
                 at = np.minimum(np.searchsorted(pair, keys), len(pair) - 1)
-                own = np.frombuffer(asked["rows"][k].as_py(), np.int64)
+                gains = np.repeat(np.where(pair[at] == keys, gain[at], 0.0), np.frombuffer(repeats, np.uint32))
                 rows.append(own)
-                sums.append(np.bincount(text, np.where(pair[at] == keys, gain[at], 0.0), len(own)))
+                sums.append(np.bincount(np.frombuffer(text, np.uint16), gains, len(own)))
         return pa.table({"row": np.concatenate(rows), "gain": np.concatenate(sums)})
     return run
 
@@ -227,43 +290,53 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     end = int(_END_HASH)
     total, types, ends = uses.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
                                   F.coalesce(F.max(F.when(F.col("word") == end, F.col("n"))), F.lit(0))).first()
-    top = uses.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow()
+    top = uses.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     words = Vocabulary(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), total, types, ends)
     shared = spark.sparkContext.broadcast(words)
 
     parts = max(8, math.ceil(total / PAIRS_PER_PART))
-    pairs = stored(training.mapInArrow(_count_pairs(shared, parts), "part bigint, keys binary, counts binary")
-                   .groupBy("part").applyInArrow(_merge_pairs, "part bigint, keys binary, counts binary"), f"{folder}/pairs")
-    n_sums = DISCOUNTED + 3
-    names = [f"s{k}" for k in range(n_sums)]
-    contexts = (pairs.mapInArrow(_context_sums(shared), "context bigint, " + ", ".join(f"{c} double" for c in names))
-                .groupBy("context").agg(*(F.sum(c).alias(c) for c in names)).toArrow())
-    sums = np.zeros((VOCABULARY + 3, n_sums))
-    sums[contexts["context"].to_numpy()] = np.column_stack([contexts[c].to_numpy() for c in names])
-    discount = discounts(sums[:, :DISCOUNTED + 1].sum(0))
-    seen = sums[:, :DISCOUNTED] @ (discount * np.arange(1, DISCOUNTED + 1)) + sums[:, DISCOUNTED + 1]
-    uses_of = np.maximum(words.counts, 1)
+    packed = "part bigint, first binary, second binary, counts binary"
+    pairs = stored(training.mapInArrow(_count_pairs(shared, parts), packed).groupBy("part").applyInArrow(_merge_pairs, packed),
+                   f"{folder}/pairs")
+    of_count = np.zeros(DISCOUNTED + 1)
+    for r, n in pairs.select("counts").mapInArrow(_count_counts, "r bigint, n bigint").groupBy("r").agg(F.sum("n")).collect():
+        of_count[r - 1] = n
+    discount = discounts(of_count)
+
     # Where all uses of a first word lie in trusted pairs, these give up half a use, so the rest gets something.
-    left = np.maximum(1 - seen / uses_of, 0.5 / uses_of)
-    some = seen > 0
-    backoff = np.where(some, np.log10(left / np.maximum(1 - sums[:, -1], 1e-12)), 0.0)
-    share = np.where(some, np.log10((1 - left) / np.where(some, seen, 1)), 0.0)  # of one discounted use
-    model = spark.sparkContext.broadcast((words, backoff, (discount, share)))
+    left = F.greatest(1 - F.col("seen") / F.col("uses"), 0.5 / F.col("uses"))
+    contexts = stored(
+        pairs.mapInArrow(_context_sums(shared, discount), "part bigint, word bigint, number int, uses double, seen double, mass double")
+        .groupBy("word", "number").agg(*(F.sum(c).alias(c) for c in ("uses", "seen", "mass")), F.collect_list("part").alias("parts"))
+        .withColumn("left", left)
+        .select("word", "number", "uses", F.log10(F.col("left") / F.greatest(1 - F.col("mass"), F.lit(1e-12))).alias("backoff"),
+                F.log10((1 - F.col("left")) / F.col("seen")).alias("share"),  # of one discounted use
+                F.when(F.col("number") == _RARE, F.col("parts")).alias("parts")), f"{folder}/contexts")
+    frequent = contexts.where(F.col("number") != _RARE).select("number", "backoff", "share").toArrow()
+    backoff, change = np.zeros(FREQUENT + 3), np.zeros(FREQUENT + 3)
+    number = frequent["number"].to_numpy()
+    backoff[number] = frequent["backoff"].to_numpy()
+    change[number] = frequent["share"].to_numpy() - backoff[number]
+    model = spark.sparkContext.broadcast((words, backoff, change, discount))
 
     own = stored(texts.mapInArrow(_own_part(model), f"doc_id {id_type}, row bigint, held_out boolean, n_tokens bigint, "
                                   "n_known bigint, single double, backoff double, rare array<bigint>"), f"{folder}/own")
-    rare = (own.select("row", F.explode("rare").alias("word")).join(uses, "word", "left")
-            .groupBy("row").agg(F.count("n").alias("rare_known"),
-                                F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + types + 1)))).alias("rare_single")))
-    gains = (texts.mapInArrow(_requests(model, parts), "part bigint, keys binary, texts binary, rows binary").groupBy("part")
+    rarer = contexts.where(F.col("number") == _RARE)
+    rare = (own.select("row", F.explode("rare").alias("word")).join(rarer.select("word", "uses", "backoff"), "word", "left")
+            .groupBy("row").agg(F.count("uses").alias("rare_known"), F.sum("backoff").alias("rare_backoff"),
+                                F.sum(F.log10((F.coalesce("uses", F.lit(0)) + 1) / F.lit(float(total + types + 1)))).alias("rare_single")))
+    changes = (rarer.select(F.explode("parts").alias("part"), "word", (F.col("share") - F.col("backoff")).alias("change"))
+               .mapInArrow(_pack_contexts, "part bigint, words binary, changes binary"))
+    asked = texts.mapInArrow(_requests(model, parts), "part bigint, keys binary, repeats binary, texts binary, rows binary")
+    gains = (asked.unionByName(changes, allowMissingColumns=True).groupBy("part")
              .cogroup(pairs.groupBy("part")).applyInArrow(_answers(model), "row bigint, gain double")
              .groupBy("row").agg(F.sum("gain").alias("gain")))
     # Rows equal in id and text have one sum for all of them.
     copies = own.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
     added = copies.join(rare, "row", "left").join(gains, "row", "left").select(
-        "row", *((F.coalesce(c, F.lit(0)) / F.col("copies")).alias(c) for c in ("rare_known", "rare_single", "gain")))
+        "row", *((F.coalesce(c, F.lit(0)) / F.col("copies")).alias(c) for c in ("rare_known", "rare_single", "rare_backoff", "gain")))
     base = F.col("single") + F.col("rare_single")
     return own.join(added, "row").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.col("rare_known")).cast("bigint").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("backoff") + F.col("gain")).alias("score"))
+        (base + F.col("backoff") + F.col("rare_backoff") + F.col("gain")).alias("score"))
