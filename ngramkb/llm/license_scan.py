@@ -20,17 +20,42 @@ from pyspark.sql import functions as F
 
 from ngramkb.runtime import bounded_broadcast
 
-# Sentences by which common licences are declared.
+_GNU = (("GPL", "GNU General Public License", ("2", "3")), ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+        ("AGPL", "GNU Affero General Public License", ("3",)))
+_GNU_WORDINGS = (
+    "licensed under the {name}, version {version}",
+    "under the terms of the {name} version {version}",
+    "under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License, "
+    "or (at your option) any later version",
+    "under the terms of the {name} version {version} as published by the Free Software Foundation",
+)
+_SPDX = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0",
+         "MPL-2.0", "CC0-1.0")
+_CREATIVE = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+             ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+             ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+
+# Standard headers, grants and usual sentences by which common licences are declared.
 TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("CC-BY-4.0", "Licensed under the Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("MIT", "Released under the MIT License"),
+    ("Apache-2.0", "under the Apache License, Version 2.0"),
+    ("Apache-2.0", "under the Apache 2.0 License"),
+    ("MIT", "under the MIT License"),
+    ("MIT", "under the terms of the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD", "under the BSD License"),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "under the Mozilla Public License, version 2.0"),
+    ("CC0-1.0", "under the Creative Commons CC0 1.0 Universal"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
     ("reserved", "All rights reserved"),
+    *((f"{short}-{version if '.' in version else version + '.0'}", wording.format(name=name, version=version))
+      for short, name, versions in _GNU for version in versions for wording in _GNU_WORDINGS),
+    *((f"CC-{short}-{version}", wording) for short, name in _CREATIVE for version in ("3.0", "4.0") for wording in (
+        f"licensed under CC {short} {version}",
+        f"under the Creative Commons {name} {version} {'International' if version == '4.0' else 'Unported'} License",
+        f"under a Creative Commons {name} {version} {'International' if version == '4.0' else 'Unported'} License")),
+    *(("BSD" if name.startswith("BSD") else name, f"SPDX-License-Identifier: {name}") for name in _SPDX),
 )
 MISSED = 1e-4
 
@@ -39,6 +64,11 @@ def template_words(text: str) -> list[str]:
     return re.findall(r"[a-z0-9]+", text.lower())
 
 
+def family(license: str) -> str:
+    """Licences whose notices differ in a word or two, such as versions, have one family."""
+    return re.sub("^[AL](?=GPL)", "", license).split("-")[0]
+
+
 def _pairs(words: Column) -> Column:
     """Hashes of each two consecutive words."""
     following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
@@ -75,14 +105,23 @@ def _find(docs: DataFrame, templates: list[tuple[str, list[str]]], containment:
     held = F.filter(F.transform(starts, lambda at: F.slice("words", at, width)), lambda w: F.arrays_overlap(w, telling))
     windows = (cut.select("doc_id", F.explode(held).alias("window")).select("doc_id", _pairs(F.col("window")).alias("pairs"))
                .where("size(pairs) > 0"))
-    table = docs.sparkSession.createDataFrame(templates, "license string, words array<string>")
-    keys = (table.select("license", _pairs(F.col("words")).alias("template"))
-            .select("license", "template", F.posexplode(_minhash(F.col("template"), values)).alias("band", "value")))
+    table = docs.sparkSession.createDataFrame([(name, family(name), own) for name, own in templates],
+                                              "license string, family string, words array<string>")
+    keys = (table.select("license", "family", _pairs(F.col("words")).alias("template"))
+            .select("license", "family", "template", F.posexplode(_minhash(F.col("template"), values)).alias("band", "value")))
     near = bounded_broadcast(keys, len(templates) * values)
     retrieved = (windows.select("doc_id", "pairs", F.posexplode(_minhash(F.col("pairs"), values)).alias("band", "value"))
                  .join(keys if near is None else near, ["band", "value"]))
     share = F.size(F.array_intersect("template", "pairs")) / F.size("template")
-    return retrieved.select("doc_id", "license", share.alias("containment")).where(F.col("containment") >= containment)
+    fits = (retrieved.select("doc_id", F.xxhash64("pairs").alias("window"), "family", "license", share.alias("containment"))
+            .where(F.col("containment") >= containment)
+            .groupBy("doc_id", "window", "family", "license").agg(F.max("containment").alias("containment")))
+    # Of similar licences a window declares the one that fits best, or all that it holds whole.
+    rivals = (fits.groupBy("doc_id", "window", "family").agg(F.collect_list(F.struct("license", "containment")).alias("fits"))
+              .withColumn("best", F.array_max("fits.containment")))
+    best = F.filter("fits", lambda f: f["containment"] == F.col("best"))
+    return (rivals.withColumn("fits", best).where("best = 1 or size(fits) = 1")
+            .select("doc_id", F.inline("fits")))
 
 
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
@@ -91,6 +130,7 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
 
     A licence counts if some window of the text holds at least ``containment``
     of a template's pairs of consecutive words; the best window is reported.
+    Between versions and variants of a licence the best template decides.
     Templates have two words or more and are compared in groups of similar
     length. Case and punctuation make no difference. Documents without a
     notice, null and empty texts give no rows; rows that repeat an id count as
