@@ -26,6 +26,10 @@ COMMON_WORDS = ("of", "and", "to", "in", "that", "it", "for", "on", "with", "as"
                 "und", "den", "dem", "von", "zu", "mit", "auf", "im", "nicht", "de", "et", "des", "du", "que", "qui",
                 "en", "dans", "pour", "y", "del", "con", "por", "para", "se", "su", "al")
 CHAIN = 2
+# Where this many content words have no anchor among them, one word in SPARE is an anchor itself.
+GAP, SPARE = 8, 3
+# Scripts written without spaces; each character is a word.
+_UNSPACED = "[\u0E00-\u0E7F\u2E80-\u9FFF\uF900-\uFAFF]"
 _PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 _MARK = "\u0001"
 
@@ -35,10 +39,13 @@ def spot_signatures(text: Column, anchors: tuple[str, ...] = ANCHORS, common: tu
     """The sorted set of hashes of the content-word chains after each anchor, as ``array<bigint>``.
 
     The start of the text counts as an anchor, so every text with a word has a
-    signature; a text of common words only has one, of the whole text. Null and
+    signature; a text of common words only has one, of the whole text. Stretches
+    without anchors get some by a hash of the word, which depends on no words
+    but the few before it, so edits elsewhere leave them as they are. Null and
     blank texts have none. Case and ASCII punctuation make no difference.
     """
     blank = F.translate(F.coalesce(text, F.lit("")), _PUNCTUATION + "\t\n\x0b\f\r" + _MARK, " " * (len(_PUNCTUATION) + 6))
+    blank = F.when(blank.rlike(_UNSPACED), F.regexp_replace(blank, f"({_UNSPACED})", " $1 ")).otherwise(blank)
     plain = F.concat(F.lit(" "), F.lower(blank), F.lit(" "))
     # An anchor becomes a mark on the word after it, other common words go.
     marked = F.regexp_replace(plain, f"(?<= )(?:{'|'.join(anchors)}) +", _MARK)
@@ -48,7 +55,9 @@ def spot_signatures(text: Column, anchors: tuple[str, ...] = ANCHORS, common: tu
     def spot(word: Column, at: Column, all_words: Column) -> Column:
         chained = [F.translate(word, _MARK, "")] + [
             F.translate(F.coalesce(F.get(all_words, at + k), F.lit("")), _MARK, "") for k in range(1, chain)]
-        return F.when(word.startswith(_MARK), F.xxhash64(*chained).bitwiseAND(F.lit(0xFFFFFFFF)))
+        spare = ((at >= GAP) & (F.pmod(F.xxhash64(word), F.lit(SPARE)) == 0)
+                 & ~F.exists(F.slice(all_words, F.greatest(at - GAP + 2, F.lit(1)), GAP), lambda w: w.startswith(_MARK)))
+        return F.when(word.startswith(_MARK) | spare, F.xxhash64(*chained).bitwiseAND(F.lit(0xFFFFFFFF)))
 
     def signatures(all_words: Column) -> Column:
         spots = F.filter(F.transform(all_words, lambda w, i: spot(w, i, all_words)), lambda s: s.isNotNull())
