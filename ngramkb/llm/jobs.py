@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ngramkb.llm import (decontamination, jaccard_join, katz, license_scan, mixing, quality,
+from ngramkb.llm import (byte_pairs, decontamination, jaccard_join, katz, license_scan, mixing, quality,
                          repeated_passages, secret_scan, spot_signatures, toxicity)
 from ngramkb.sources.tables import documents, read_table
 
@@ -80,3 +82,14 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a backoff model learnt from six sevenths of them."""
     seventh = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
     return katz.score_texts(documents(spark, tables_dir), seventh == 2)
+
+
+def text_codes(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Number and digest of the BPE codes of every document, and digest of the text decoded from them.
+
+    ``ranks_path`` defaults to the 50,000-token vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    """
+    ranks = byte_pairs.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    decoded = byte_pairs.decode(byte_pairs.encode(documents(spark, tables_dir), ranks), ranks)
+    return decoded.select("doc_id", (F.length("codes") / 4).cast("bigint").alias("n_tokens"),
+                          F.sha2("codes", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
