@@ -7,26 +7,27 @@ top. A merge changes the pairs of the token's live neighbours only, which are
 points of the tree, so a piece of n bytes takes n log n steps; a run of a
 million letters without a space is no trouble.
 
-Each task keeps the codes of the pieces it has seen last.
+Each worker process keeps the codes of the pieces it has seen.
 """
 
 from __future__ import annotations
 
 from base64 import b64decode
 from collections.abc import Iterator
-from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-# The split pattern of the rank files; it states which characters a token may join.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 1 << 18
+# The split pattern of the rank files; it states which characters a token may join. Most pieces are words, so these are tried first.
+SPLIT = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+REMEMBERED = 1 << 19
 STRETCH = 1 << 20
 _NONE = 1 << 62
 _PLACE_BITS = 40
+_PLACES = (1 << _PLACE_BITS) - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,44 +38,44 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Codes of the tokens of one piece."""
-    n = len(piece)
     if piece in ranks:
         return [ranks[piece]]
+    n, rank_of = len(piece), ranks.get
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     size = 1 << (n - 1).bit_length()
+    # Rank and place of a pair are one number, so that the least is the leftmost. A pair is at the place of its first byte.
     tree = [_NONE] * (2 * size)
-
-    def pair(start: int, end: int) -> int:
-        """Rank and place of the pair between two places as one number, so that the least is the leftmost."""
-        rank = ranks.get(piece[start:end])
-        return _NONE if rank is None else rank << _PLACE_BITS | start
-
-    def put(place: int, value: int) -> None:
-        place += size
-        tree[place] = value
-        while place > 1:
-            value = min(tree[place], tree[place ^ 1])
-            place >>= 1
-            if tree[place] == value:
-                break
-            tree[place] = value
-
     for i in range(n - 1):
-        tree[size + i] = pair(i, i + 2)
+        rank = rank_of(piece[i:i + 2])
+        if rank is not None:
+            tree[size + i] = rank << _PLACE_BITS | i
     for i in range(size - 1, 0, -1):
-        tree[i] = min(tree[2 * i], tree[2 * i + 1])
+        one, two = tree[2 * i], tree[2 * i + 1]
+        tree[i] = one if one < two else two
     while tree[1] != _NONE:
-        left = tree[1] & (1 << _PLACE_BITS) - 1
+        left = tree[1] & _PLACES
         right = after[left]
         end = after[left] = after[right]
-        put(right, _NONE)
+        first = before[left]
+        tree[size + right] = tree[size + left] = _NONE
         if end < n:
             before[end] = left
-            put(left, pair(left, after[end]))
-        else:
-            put(left, _NONE)
-        if before[left] >= 0:
-            put(before[left], pair(before[left], end))
+            rank = rank_of(piece[left:after[end]])
+            if rank is not None:
+                tree[size + left] = rank << _PLACE_BITS | left
+        if first >= 0:
+            rank = rank_of(piece[first:end])
+            tree[size + first] = _NONE if rank is None else rank << _PLACE_BITS | first
+        for place in (right, left, first) if first >= 0 else (right, left):
+            place = size + place >> 1
+            while place:
+                one, two = tree[2 * place], tree[2 * place + 1]
+                if two < one:
+                    one = two
+                if tree[place] == one:
+                    break
+                tree[place] = one
+                place >>= 1
     out, at = [], 0
     while at < n:
         out.append(ranks[piece[at:after[at]]])
@@ -91,21 +92,33 @@ def stretches(text: str, length: int = STRETCH) -> Iterator[str]:
     yield text[start:]
 
 
-class Encoder:
-    """Texts to codes, packed as little-endian 32-bit integers."""
+class Codes(dict):
+    """Packed codes of pieces (little-endian 32-bit integers). What has been worked out is remembered."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks = ranks
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
-        split = regex.compile(pattern)
-        self.pieces = split.findall
+    def __reduce__(self) -> tuple:
+        return Codes, (self.ranks,)
 
-        @lru_cache(REMEMBERED)
-        def codes(piece: str) -> bytes:
-            return np.array(merged(piece.encode(), ranks), "<u4").tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        found = merged(piece.encode(), self.ranks)
+        self[piece] = packed = pack(f"<{len(found)}I", *found)
+        return packed
+
+
+class Encoder:
+    """Texts to packed codes."""
 
-        self.codes = codes
+    def __init__(self, codes: Codes, pattern: str = SPLIT):
+        self.codes, self.pieces = codes, regex.compile(pattern).findall
 
     def __call__(self, text: str | None) -> bytes:
-        return b"".join(b"".join(map(self.codes, self.pieces(part))) for part in stretches(text or ""))
+        found = b"".join(b"".join(map(self.codes.__getitem__, self.pieces(part))) for part in stretches(text or ""))
+        if len(self.codes) > REMEMBERED:
+            self.codes.clear()
+        return found
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT) -> DataFrame:
@@ -114,7 +127,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT) -> Da
     The text of special tokens is ordinary text. Null and empty texts have no
     codes. One row per row of ``docs``; only ``doc_id`` and ``text`` are read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(Codes(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value, pattern)

@@ -32,7 +32,7 @@ def codes(encoder, text: str) -> list[int]:
 
 
 def test_codes_equal_those_of_the_other_implementation(ranks, other):
-    encoder, rng = byte_pairs.Encoder(ranks), random.Random(1)
+    encoder, rng = byte_pairs.Encoder(byte_pairs.Codes(ranks)), random.Random(1)
     texts = ["", " ", "a", "  two  spaces\n\n\t x ", "<|endoftext|> it's DON'T 1234 ...!!", "é é אב 中文 \U0001f600",
              "x" * 5000, "ab" * 3000 + " " * 300 + "9" * 999, "\x00\x1c\x1d \x1f\x85\xa0 ​ y"]
     texts += ["".join(rng.choice("abcdefgh eE'st.,12\né中") for _ in range(rng.randrange(400))) for _ in range(300)]
@@ -41,7 +41,7 @@ def test_codes_equal_those_of_the_other_implementation(ranks, other):
 
 
 def test_every_character_is_cut_alike(ranks, other):
-    encoder = byte_pairs.Encoder(ranks)
+    encoder = byte_pairs.Encoder(byte_pairs.Codes(ranks))
     characters = [chr(c) for c in range(0x3100) if not 0xD800 <= c < 0xE000]
     different = [c for c in characters if codes(encoder, f"a {c}b {c} {c}") != other.encode_ordinary(f"a {c}b {c} {c}")]
     assert different == []
