@@ -8,7 +8,10 @@ leniently and are null when malformed or absent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.serializers import NoOpSerializer
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +49,37 @@ def read_sequencefile_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rdd, RAW_LINE_SCHEMA)
 
 
+def _pickled_records(rows: Iterator[Row], batch: int = 1000) -> Iterator[bytes]:
+    """Lists of (key, line) as pickles that write every key as a 64-bit integer.
+
+    Python's own pickles give small integers fewer bits, and Spark then stores them as 32-bit keys.
+    """
+    records: list[bytes] = []
+    for row_id, line in rows:
+        text = line.encode()
+        records.append(b"\x8a\x08" + row_id.to_bytes(8, "little", signed=True)
+                       + b"X" + len(text).to_bytes(4, "little") + text + b"\x86")
+        if len(records) == batch:
+            yield b"\x80\x02](" + b"".join(records) + b"e."
+            records = []
+    yield b"\x80\x02](" + b"".join(records) + b"e."
+
+
+def write_sequencefile_lines(lines: DataFrame, path: str) -> None:
+    """Store ``(row_id, line)`` as a SequenceFile corpus of ``(LongWritable key, Text line)`` records.
+
+    ``path`` must not exist. Keys are stored as they are; null keys or lines
+    fail. DataFrames have no SequenceFile writer, so the rows pass through
+    Python workers once.
+    """
+    context = lines.sparkSession.sparkContext
+    # The records are pickles already and are handed over as they are.
+    records = lines.select("row_id", "line").rdd.mapPartitions(_pickled_records)._reserialize(NoOpSerializer())
+    context._jvm.PythonRDD.saveAsHadoopFile(
+        records._jrdd, True, path, "org.apache.hadoop.mapred.SequenceFileOutputFormat", "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.Text", None, None, context._jvm.java.util.HashMap(), None)
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files line by line without quoting, escaping or trimming."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
