@@ -6,11 +6,12 @@ scored by the single-word model, times the backoff weight of the first word,
 which makes the probabilities of all words after it add up to one. Both
 models count every word of the corpus.
 
-Pair counts lie in a table of packed parts. Texts send the keys they need to
-those parts, packed in arrays. Figures of the :data:`FREQUENT` most frequent
-words are held by every task; those of the others are joined by hash. All
-pairs that end in the same rarer word lie in one part, which so knows how
-often that word is used.
+Up to :data:`FREQUENT` words have a number and their figures are held by every
+task; rarer words go by their hash. Pair counts lie in a table of packed parts,
+to which texts send the pairs that they need, packed in the same way. A first
+word's pairs are in one part, or in several if it is used very often; pairs
+that end in a rarer word are all in that word's part, which so knows how often
+it is used.
 """
 
 from __future__ import annotations
@@ -20,17 +21,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ngramkb.llm.wordhash import mix, text_words
 from ngramkb.runtime import new_run_dir, stored
 
-FREQUENT = (1 << 16) - 3
+FREQUENT = 1_000_000
 DISCOUNTED = 5  # counts above this are trusted as they are
-PAIRS_PER_PART = 4_000_000
-_END, _START, _RARE = FREQUENT, FREQUENT + 1, FREQUENT + 2
+PAIRS_PER_PART = 6_000_000
+PAIRS_TOGETHER = 200_000  # of one first word
+SLICE_BYTES = 8 << 20
 _END_HASH, _START_HASH = np.uint64(0x5BD1E995), np.uint64(0x1B873593)
+_BITS = np.uint64(21)  # of a word's number
+_BY_HASH = np.uint64(1 << 63)  # marks keys of pairs with a rarer word
+_BUCKETS = 20
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,51 +45,79 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets[1:], _END_HASH), offsets + np.arange(len(offsets))
 
 
+def packed(values: np.ndarray) -> bytes:
+    """All first bytes of the numbers, then all second ones and so on: high bytes are mostly 0 and compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def unpacked(data: list[bytes | None], kind: type) -> np.ndarray:
+    """The numbers of several packed pieces, one after the other."""
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.zeros(0, kind), *(np.ascontiguousarray(np.frombuffer(d, np.uint8).reshape(size, -1).T).view(kind)[:, 0]
+                                                for d in data if d)])
+
+
 class Vocabulary:
     """Numbers and counts of the frequent words."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, types: int, ends: int):
         order = np.argsort(words)
-        self.words, self.total, self.types = words[order], total, types
-        self.counts = np.r_[counts[order], np.zeros(FREQUENT - len(words), np.int64), ends, ends, 0]
+        self.end, self.start, self.rare = range(len(words), len(words) + 3)
+        self.words, self.total, self.types = np.r_[words[order], np.iinfo(np.uint64).max], total, types
+        self.counts = np.r_[counts[order], ends, ends, 0]
         self.single = self.single_of(self.counts)
+        self.buckets = np.searchsorted(self.words, np.arange(1 << _BUCKETS, dtype=np.uint64) << np.uint64(64 - _BUCKETS))
 
     def single_of(self, counts: np.ndarray) -> np.ndarray:
         """Log10 probability under single words of words with these counts."""
         return np.log10((counts + 1) / (self.total + self.types + 1))
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        out = np.full(len(hashes), _RARE, np.uint32)
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            known = self.words[at] == hashes
-            out[known] = at[known]
-        out[hashes == _END_HASH] = _END
-        out[hashes == _START_HASH] = _START
-        return out
+        at = self.buckets[hashes >> np.uint64(64 - _BUCKETS)]
+        behind = np.flatnonzero(self.words[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.words[at[behind]] < hashes[behind]]
+        at[self.words[at] != hashes] = self.rare
+        at[hashes == _END_HASH] = self.end
+        at[hashes == _START_HASH] = self.start
+        return at
+
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows whose texts have :data:`SLICE_BYTES` together, or a single longer one."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"].cast(pa.large_binary())), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        done = ends[start - 1] if start else 0
+        end = min(max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right"))), start + 60_000)  # numbered in 16 bits
+        yield batch.slice(start, end - start)
+        start = end
 
-def text_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(first, second, offsets)``: hashes of each token and of the one before it."""
-    second, offsets = tokens(texts)
-    first = np.r_[_START_HASH, second[:-1]] if len(second) else second
-    first[offsets[:-1]] = _START_HASH
-    return first, second, offsets
 
+class Pairs:
+    """The pairs of consecutive words of some texts: one key for each, and the part of the table that has it."""
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(mix(first) + second)
+    def __init__(self, words: Vocabulary, texts: pa.Array, parts: int):
+        self.second, self.offsets = tokens(texts)
+        self.number = words.numbers(self.second)
+        starts = self.offsets[:-1]
+        self.first, self.before = np.r_[_START_HASH, self.second[:-1]], np.r_[words.start, self.number[:-1]]
+        self.first[starts], self.before[starts] = _START_HASH, words.start
+        ends_rare, starts_rare = self.number == words.rare, self.before == words.rare
+        self.rare = ends_rare | starts_rare
+        self.key = np.where(self.rare, hash_key(self.first, self.second), number_key(self.before, self.number))
+        share = mix(self.number.astype(np.uint64)) % (words.counts[self.before] // PAIRS_TOGETHER + 1).astype(np.uint64)
+        by = np.where(ends_rare, self.second, np.where(starts_rare, self.first, self.before.astype(np.uint64) * np.uint64(4099) + share))
+        self.part = (mix(by + np.uint64(1)) >> np.uint64(20)) % np.uint64(parts)
 
 
-def _parts(words: Vocabulary, keys: np.ndarray, second: np.ndarray, parts: int) -> np.ndarray:
-    """Part of each pair: by its second word if that is rare, else by the whole pair."""
-    by = np.where(words.numbers(second) == _RARE, second, keys)
-    return ((by * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(parts)
+def hash_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(mix(first) + second) | _BY_HASH
 
 
-def _slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    for start in range(0, batch.num_rows, rows):
-        yield batch.slice(start, rows)
+def number_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first.astype(np.uint64) << _BITS | second.astype(np.uint64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,50 +129,67 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def _added_up(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each different pair once with all its counts, in order of the second word (which then packs well)."""
-    keys = pair_keys(first, second)
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    counts, once = np.add.reduceat(counts[order], starts), order[starts]
-    order = np.argsort(second[once])
-    return first[once][order], second[once][order], counts[order]
+_PACKED = {"keys": np.uint64, "counts": np.int64, "first": np.uint64, "second": np.uint64}
+
+
+def _by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(part, kind="stable")
+    borders = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1)) if len(part) else []
+    for low, high in zip(borders[:-1], borders[1:]):
+        yield int(part[order[low]]), order[low:high]
+
+
+def _row(part: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([part]), *(pa.array([packed(x)]) for x in columns.values())], ["part", *columns])
+
+
+def _added_up(keys: np.ndarray, counts: np.ndarray, first: np.ndarray, second: np.ndarray) -> dict[str, np.ndarray]:
+    """Each different pair once with all its counts. Hashes of the words are kept for pairs that go by hash, which come last."""
+    order = np.argsort(keys, kind="stable")
+    sorted_keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])[:len(keys)]
+    by_hash = len(keys) - len(first)
+    once = order[starts]
+    once = once[keys[once] >= _BY_HASH] - by_hash
+    return {"keys": sorted_keys[starts], "counts": np.add.reduceat(counts[order], starts) if len(keys) else counts,
+            "first": first[once], "second": second[once]}
 
 
 def _count_pairs(vocabulary, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for b in _slices(batch):
-                first, second, _ = text_pairs(b["text"])
-                found.append(_added_up(first, second, np.ones(len(first), np.int64)))
-            if not found:
-                continue
-            first, second, n = _added_up(*(np.concatenate(x) for x in zip(*found)))
-            part = _parts(vocabulary.value, pair_keys(first, second), second, parts)
-            for p in np.unique(part):
-                mine = part == p
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(p)]), *(pa.array([x[mine].tobytes()]) for x in (first, second, n))],
-                    ["part", "first", "second", "counts"])
+        for batch in (b for whole in batches for b in _slices(whole)):
+            pairs = Pairs(vocabulary.value, batch["text"], parts)
+            for part, mine in _by_part(pairs.part.astype(np.int64)):
+                mine = np.r_[mine[~pairs.rare[mine]], mine[pairs.rare[mine]]]
+                rare = mine[pairs.rare[mine]]
+                yield _row(part, _added_up(pairs.key[mine], np.ones(len(mine), np.int64), pairs.first[rare], pairs.second[rare]))
     return run
 
 
 def _merge_pairs(table: pa.Table) -> pa.Table:
-    merged = _added_up(*(np.frombuffer(b"".join(table[c].to_pylist()), kind)
-                         for c, kind in (("first", np.uint64), ("second", np.uint64), ("counts", np.int64))))
-    return pa.table({"part": [table["part"][0].as_py()]} | {c: [x.tobytes()] for c, x in zip(("first", "second", "counts"), merged)})
-
-
-def _unpacked(words: Vocabulary, first: bytes, second: bytes, counts: bytes) -> tuple[np.ndarray, ...]:
-    """``(first, second, counts, single-word score of the second word)`` of a part's pairs."""
-    first, second = np.frombuffer(first, np.uint64), np.frombuffer(second, np.uint64)
-    counts, number = np.frombuffer(counts, np.int64), words.numbers(second)
-    single, rare = words.single[number], number == _RARE
-    _, at = np.unique(second[rare], return_inverse=True)
-    single[rare] = words.single_of(np.bincount(at, counts[rare]))[at]
-    return first, second, counts, single
+    keys, counts, first, second = (unpacked(table[c].to_pylist(), kind) for c, kind in _PACKED.items())
+    by_hash = keys >= _BY_HASH
+    order = np.argsort(by_hash, kind="stable")
+    return pa.Table.from_batches([_row(table["part"][0].as_py(), _added_up(keys[order], counts[order], first, second))])
+
+
+class Part:
+    """A part of the pair table: keys, counts, numbers of both words and the single-word score of the second."""
+
+    def __init__(self, words: Vocabulary, row: dict[str, bytes]):
+        self.keys, self.counts, self.first_hash, second = (unpacked([row[c]], kind) for c, kind in _PACKED.items())
+        common = len(self.keys) - len(second)
+        mask = (np.uint64(1) << _BITS) - np.uint64(1)
+        self.first = np.r_[(self.keys[:common] >> _BITS).astype(np.int64), words.numbers(self.first_hash)]
+        number = np.r_[(self.keys[:common] & mask).astype(np.int64), words.numbers(second)]
+        self.single = words.single[number]
+        rare = np.flatnonzero(number == words.rare)
+        _, at = np.unique(second[rare - common], return_inverse=True)
+        self.single[rare] = words.single_of(np.bincount(at, self.counts[rare]))[at]
+        # Contexts go by number or, if rarer, by hash.
+        self.context = self.first.astype(np.uint64)
+        by_hash = np.flatnonzero(self.first == words.rare)
+        self.context[by_hash] = self.first_hash[by_hash - common]
 
 
 def _kept(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
@@ -149,7 +200,7 @@ def _count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """How many pairs have each count up to DISCOUNTED + 1."""
     for batch in batches:
         for counts in batch["counts"].to_pylist():
-            n = np.bincount(np.minimum(np.frombuffer(counts, np.int64), DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+            n = np.bincount(np.minimum(unpacked([counts], np.int64), DISCOUNTED + 2), minlength=DISCOUNTED + 3)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(1, DISCOUNTED + 2)), pa.array(n[1:-1])], ["r", "n"])
 
 
@@ -158,14 +209,16 @@ def _context_sums(vocabulary, discount: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Vocabulary = vocabulary.value
         for batch in batches:
-            for part, *packed in zip(*(batch[c].to_pylist() for c in ("part", "first", "second", "counts"))):
-                first, _, counts, single = _unpacked(words, *packed)
-                context, at = np.unique(first, return_inverse=True)
-                sums = [np.bincount(at, x, len(context)) for x in (counts, _kept(counts, discount), 10 ** single)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(context), part)), pa.array(context.view(np.int64)),
-                     pa.array(words.numbers(context).astype(np.int32)), *map(pa.array, sums)],
-                    ["part", "word", "number", "uses", "seen", "mass"])
+            for row in batch.to_pylist():
+                part = Part(words, row)
+                for frequent in (True, False):
+                    own = np.flatnonzero((part.first != words.rare) == frequent)
+                    context, at = np.unique(part.context[own], return_inverse=True)
+                    sums = [np.bincount(at, x[own], len(context)).astype(float) for x in (part.counts, _kept(part.counts, discount), 10 ** part.single)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(context), row["part"])), pa.array(context.view(np.int64)),
+                         pa.array(np.full(len(context), frequent)), *map(pa.array, sums)],
+                        ["part", "word", "frequent", "uses", "seen", "mass"])
     return run
 
 
@@ -186,49 +239,38 @@ def _own_part(model):
     """What a text's frequent words say by themselves, and its rarer words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, backoff, _, _ = model.value
-        for batch in batches:
-            for b in _slices(batch):
-                hashes, offsets = tokens(b["text"])
-                text, own = np.repeat(np.arange(len(b)), np.diff(offsets)), words.numbers(hashes)
-                rare = own == _RARE
-
-                def per_text(values: np.ndarray) -> np.ndarray:
-                    return np.bincount(text, values, len(b))
-
-                rare_words = pa.ListArray.from_arrays(
-                    pa.array(np.r_[0, np.cumsum(np.bincount(text[rare], minlength=len(b)))].astype(np.int32)),
-                    pa.array(hashes[rare].view(np.int64)))
-                # Every word but the end is the one before another; the start is before the first.
-                yield pa.RecordBatch.from_arrays(
-                    [b["doc_id"], b["row"], b["held_out"], pa.array(np.diff(offsets)),
-                     pa.array(per_text((~rare) & (words.counts[own] > 0)).astype(np.int64)),
-                     pa.array(per_text(np.where(rare, 0, words.single[own]))),
-                     pa.array(per_text(backoff[own]) + backoff[_START]), rare_words],
-                    ["doc_id", "row", "held_out", "n_tokens", "n_known", "single", "backoff", "rare"])
+        for batch in (b for whole in batches for b in _slices(whole)):
+            hashes, offsets = tokens(batch["text"])
+            text, own = np.repeat(np.arange(len(batch)), np.diff(offsets)), words.numbers(hashes)
+            rare = own == words.rare
+
+            def per_text(values: np.ndarray) -> np.ndarray:
+                return np.bincount(text, values, len(batch))
+
+            rare_words = pa.ListArray.from_arrays(
+                pa.array(np.r_[0, np.cumsum(np.bincount(text[rare], minlength=len(batch)))].astype(np.int32)),
+                pa.array(hashes[rare].view(np.int64)))
+            # Every word but the end is the one before another; the start is before the first.
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["row"], batch["held_out"], pa.array(np.diff(offsets)),
+                 pa.array(per_text((~rare) & (words.counts[own] > 0)).astype(np.int64)),
+                 pa.array(per_text(np.where(rare, 0, words.single[own]))),
+                 pa.array(per_text(backoff[own]) + backoff[words.start]), rare_words],
+                ["doc_id", "row", "held_out", "n_tokens", "n_known", "single", "backoff", "rare"])
     return run
 
 
-def _requests(model, parts: int):
+def _requests(vocabulary, parts: int):
+    """Per part: the different pairs that some texts need, how often, and by which texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = model.value[0]
-        for batch in (b for whole in batches for b in _slices(whole, 50_000)):  # texts are numbered in 16 bits
-            found, low = [], 0
-            for b in _slices(batch):
-                first, second, offsets = text_pairs(b["text"])
-                keys = pair_keys(first, second)
-                found.append((keys, _parts(words, keys, second, parts).astype(np.uint32),
-                              np.repeat(np.arange(low, low + len(b), dtype=np.uint32), np.diff(offsets))))
-                low += len(b)
-            (keys, part, text), rows = (np.concatenate(x) for x in zip(*found)), batch["row"].to_numpy()
-            for p in np.unique(part):
-                mine = np.flatnonzero(part == p)
-                mine = mine[np.argsort(keys[mine])]
-                different, repeats = np.unique(keys[mine], return_counts=True)
+        for batch in (b for whole in batches for b in _slices(whole)):
+            pairs, rows = Pairs(vocabulary.value, batch["text"], parts), batch["row"].to_numpy()
+            text = np.repeat(np.arange(len(batch)), np.diff(pairs.offsets))
+            for part, mine in _by_part(pairs.part.astype(np.int64)):
+                mine = mine[np.argsort(pairs.key[mine], kind="stable")]
+                different, repeats = np.unique(pairs.key[mine], return_counts=True)
                 used, at = np.unique(text[mine], return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(p)]), *(pa.array([x.tobytes()]) for x in (
-                        different, repeats.astype(np.uint32), at.astype(np.uint16), rows[used]))],
-                    ["part", "keys", "repeats", "texts", "rows"])
+                yield _row(part, {"asked": different, "repeats": repeats.astype(np.uint32), "texts": at.astype(np.uint16), "rows": rows[used]})
     return run
 
 
@@ -236,8 +278,7 @@ def _pack_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         part, word, change = (batch[c].to_numpy() for c in ("part", "word", "change"))
         for p in np.unique(part):
-            yield pa.RecordBatch.from_arrays([pa.array([int(p)]), pa.array([word[part == p].tobytes()]),
-                                              pa.array([change[part == p].tobytes()])], ["part", "words", "changes"])
+            yield _row(int(p), {"words": word[part == p], "changes": change[part == p]})
 
 
 def _answers(model):
@@ -246,29 +287,32 @@ def _answers(model):
         words, _, frequent_change, discount = model.value
         rows, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
         if known.num_rows and asked.num_rows:
-            first, second, counts, single = _unpacked(words, *(known[c][0].as_py() for c in ("first", "second", "counts")))
-            number = words.numbers(first)
-            change, rare = frequent_change[number], number == _RARE
-            context, of_context = (np.frombuffer(b"".join(x for x in asked[c].to_pylist() if x is not None), kind)
-                                   for c, kind in (("words", np.uint64), ("changes", np.float64)))
-            order = np.argsort(context)
-            change[rare] = of_context[order[np.searchsorted(context, first[rare], sorter=order)]]
-            gain, pair = np.log10(_kept(counts, discount)) + change - single, pair_keys(first, second)
-            order = np.argsort(pair)
-            pair, gain = pair[order], gain[order]
-            for keys, repeats, text, own in zip(*(asked[c].to_pylist() for c in ("keys", "repeats", "texts", "rows"))):
-                if keys is None:
-                    continue
-                keys, own = np.frombuffer(keys, np.uint64), np.frombuffer(own, np.int64)
-                at = np.minimum(np.searchsorted(pair, keys), len(pair) - 1)
-                gains = np.repeat(np.where(pair[at] == keys, gain[at], 0.0), np.frombuffer(repeats, np.uint32))
+            part = Part(words, known.to_pylist()[0])
+            change = frequent_change[part.first]
+            context, of_context = (unpacked(asked[c].to_pylist(), kind) for c, kind in (("words", np.uint64), ("changes", np.float64)))
+            order, rare = np.argsort(context), part.first == words.rare
+            change[rare] = of_context[order[np.searchsorted(context, part.context[rare], sorter=order)]]
+            gain = np.log10(_kept(part.counts, discount)) + change - part.single
+            for columns in zip(*(asked[c].to_pylist() for c in ("asked", "repeats", "texts", "rows"))):
+                keys, repeats, text, own = (unpacked([x], kind) for x, kind in zip(columns, (np.uint64, np.uint32, np.uint16, np.int64)))
+                at = np.minimum(np.searchsorted(part.keys, keys), len(part.keys) - 1)
+                gains = np.repeat(np.where(part.keys[at] == keys, gain[at], 0.0), repeats)
                 rows.append(own)
-                sums.append(np.bincount(np.frombuffer(text, np.uint16), gains, len(own)))
+                sums.append(np.bincount(text, gains, len(own)))
         return pa.table({"row": np.concatenate(rows), "gain": np.concatenate(sums)})
     return run
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def _frequent_words(uses: DataFrame, most: int) -> pa.Table:
+    """All words above some number of uses, chosen so that there are at most ``most``."""
+    level = F.floor(F.log2("n") * 16)
+    sizes = sorted(uses.groupBy(level.alias("level")).count().collect(), reverse=True)
+    together = np.cumsum([n for _, n in sizes])
+    least = [row[0] for row, n in zip(sizes, together) if n <= most]
+    return uses.where(level >= (least[-1] if least else 1 << 20)).toArrow()
+
+
+def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)``, one row per document.
 
     The model learns from the documents for which ``held_out`` is false and
@@ -276,7 +320,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     an end token per text; a null text is empty. ``base_score`` is the log10
     probability under single words, each counted once more than seen;
     ``score`` that under the backoff model. Without training documents the two
-    are equal.
+    are equal. At most ``frequent`` words are held by every task; the scores do
+    not depend on it.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "katz")
@@ -290,13 +335,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     end = int(_END_HASH)
     total, types, ends = uses.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
                                   F.coalesce(F.max(F.when(F.col("word") == end, F.col("n"))), F.lit(0))).first()
-    top = uses.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    top = _frequent_words(uses.where(F.col("word") != end), frequent)
     words = Vocabulary(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), total, types, ends)
     shared = spark.sparkContext.broadcast(words)
 
     parts = max(8, math.ceil(total / PAIRS_PER_PART))
-    packed = "part bigint, first binary, second binary, counts binary"
-    pairs = stored(training.mapInArrow(_count_pairs(shared, parts), packed).groupBy("part").applyInArrow(_merge_pairs, packed),
+    kind = "part bigint, keys binary, counts binary, first binary, second binary"
+    pairs = stored(training.mapInArrow(_count_pairs(shared, parts), kind).groupBy("part").applyInArrow(_merge_pairs, kind),
                    f"{folder}/pairs")
     of_count = np.zeros(DISCOUNTED + 1)
     for r, n in pairs.select("counts").mapInArrow(_count_counts, "r bigint, n bigint").groupBy("r").agg(F.sum("n")).collect():
@@ -306,28 +351,29 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     # Where all uses of a first word lie in trusted pairs, these give up half a use, so the rest gets something.
     left = F.greatest(1 - F.col("seen") / F.col("uses"), 0.5 / F.col("uses"))
     contexts = stored(
-        pairs.mapInArrow(_context_sums(shared, discount), "part bigint, word bigint, number int, uses double, seen double, mass double")
-        .groupBy("word", "number").agg(*(F.sum(c).alias(c) for c in ("uses", "seen", "mass")), F.collect_list("part").alias("parts"))
+        pairs.mapInArrow(_context_sums(shared, discount), "part bigint, word bigint, frequent boolean, uses double, seen double, mass double")
+        .groupBy("word", "frequent").agg(*(F.sum(c).alias(c) for c in ("uses", "seen", "mass")), F.collect_list("part").alias("parts"))
         .withColumn("left", left)
-        .select("word", "number", "uses", F.log10(F.col("left") / F.greatest(1 - F.col("mass"), F.lit(1e-12))).alias("backoff"),
+        .select("word", "frequent", F.log10(F.col("left") / F.greatest(1 - F.col("mass"), F.lit(1e-12))).alias("backoff"),
                 F.log10((1 - F.col("left")) / F.col("seen")).alias("share"),  # of one discounted use
-                F.when(F.col("number") == _RARE, F.col("parts")).alias("parts")), f"{folder}/contexts")
-    frequent = contexts.where(F.col("number") != _RARE).select("number", "backoff", "share").toArrow()
-    backoff, change = np.zeros(FREQUENT + 3), np.zeros(FREQUENT + 3)
-    number = frequent["number"].to_numpy()
-    backoff[number] = frequent["backoff"].to_numpy()
-    change[number] = frequent["share"].to_numpy() - backoff[number]
+                F.when(~F.col("frequent"), F.col("parts")).alias("parts")), f"{folder}/contexts")
+    known = contexts.where("frequent").select("word", "backoff", "share").toArrow()
+    backoff, change = np.zeros(words.rare + 1), np.zeros(words.rare + 1)
+    number = known["word"].to_numpy()
+    backoff[number] = known["backoff"].to_numpy()
+    change[number] = known["share"].to_numpy() - backoff[number]
     model = spark.sparkContext.broadcast((words, backoff, change, discount))
 
     own = stored(texts.mapInArrow(_own_part(model), f"doc_id {id_type}, row bigint, held_out boolean, n_tokens bigint, "
                                   "n_known bigint, single double, backoff double, rare array<bigint>"), f"{folder}/own")
-    rarer = contexts.where(F.col("number") == _RARE)
-    rare = (own.select("row", F.explode("rare").alias("word")).join(rarer.select("word", "uses", "backoff"), "word", "left")
-            .groupBy("row").agg(F.count("uses").alias("rare_known"), F.sum("backoff").alias("rare_backoff"),
-                                F.sum(F.log10((F.coalesce("uses", F.lit(0)) + 1) / F.lit(float(total + types + 1)))).alias("rare_single")))
+    rarer = contexts.where("not frequent")
+    asked_words = own.select("row", F.explode("rare").alias("word"))
+    rare = (asked_words.join(uses, "word", "left").join(rarer.select("word", "backoff"), "word", "left")
+            .groupBy("row").agg(F.count("n").alias("rare_known"), F.sum("backoff").alias("rare_backoff"),
+                                F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + types + 1)))).alias("rare_single")))
     changes = (rarer.select(F.explode("parts").alias("part"), "word", (F.col("share") - F.col("backoff")).alias("change"))
                .mapInArrow(_pack_contexts, "part bigint, words binary, changes binary"))
-    asked = texts.mapInArrow(_requests(model, parts), "part bigint, keys binary, repeats binary, texts binary, rows binary")
+    asked = texts.mapInArrow(_requests(shared, parts), "part bigint, asked binary, repeats binary, texts binary, rows binary")
     gains = (asked.unionByName(changes, allowMissingColumns=True).groupBy("part")
              .cogroup(pairs.groupBy("part")).applyInArrow(_answers(model), "row bigint, gain double")
              .groupBy("row").agg(F.sum("gain").alias("gain")))
