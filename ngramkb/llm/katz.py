@@ -7,7 +7,7 @@ which makes the probabilities of all words after it add up to one. Both
 models count every word of the corpus.
 
 Up to :data:`FREQUENT` words have a number and their figures are held by every
-task; rarer words go by their hash. Pair counts lie in a table of packed parts,
+task, as are those of up to :data:`HELD_PAIRS` pairs; rarer words go by their hash. Pair counts lie in a table of packed parts,
 to which texts send the pairs that they need, packed in the same way. A first
 word's pairs are in one part, or in several if it is used very often; pairs
 that end in a rarer word are all in that word's part, which so knows how often
@@ -30,11 +30,13 @@ from ngramkb.runtime import new_run_dir, stored
 
 FREQUENT = 1_000_000
 DISCOUNTED = 5  # counts above this are trusted as they are
-PAIRS_PER_PART = 6_000_000
+PAIRS_PER_PART = 3_000_000
+HELD_PAIRS = 1_000_000
 PAIRS_TOGETHER = 200_000  # of one first word
 SLICE_BYTES = 8 << 20
 _END_HASH, _START_HASH = np.uint64(0x5BD1E995), np.uint64(0x1B873593)
 _BITS = np.uint64(21)  # of a word's number
+_SECOND = np.uint64((1 << 21) - 1)
 _BY_HASH = np.uint64(1 << 63)  # marks keys of pairs with a rarer word
 _BUCKETS = 20
 
@@ -179,9 +181,8 @@ class Part:
     def __init__(self, words: Vocabulary, row: dict[str, bytes]):
         self.keys, self.counts, self.first_hash, second = (unpacked([row[c]], kind) for c, kind in _PACKED.items())
         common = len(self.keys) - len(second)
-        mask = (np.uint64(1) << _BITS) - np.uint64(1)
         self.first = np.r_[(self.keys[:common] >> _BITS).astype(np.int64), words.numbers(self.first_hash)]
-        number = np.r_[(self.keys[:common] & mask).astype(np.int64), words.numbers(second)]
+        number = np.r_[(self.keys[:common] & _SECOND).astype(np.int64), words.numbers(second)]
         self.single = words.single[number]
         rare = np.flatnonzero(number == words.rare)
         _, at = np.unique(second[rare - common], return_inverse=True)
@@ -197,11 +198,39 @@ def _kept(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
 
 
 def _count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many pairs have each count up to DISCOUNTED + 1."""
+    """How many pairs have each count up to DISCOUNTED + 1, and how many reach each power of two."""
     for batch in batches:
-        for counts in batch["counts"].to_pylist():
-            n = np.bincount(np.minimum(unpacked([counts], np.int64), DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(1, DISCOUNTED + 2)), pa.array(n[1:-1])], ["r", "n"])
+        for packed_counts in batch["counts"].to_pylist():
+            counts = unpacked([packed_counts], np.int64)
+            exact = [(r, int((counts == r).sum())) for r in range(1, DISCOUNTED + 2)]
+            levels = [(-(1 << k), int((counts >= 1 << k).sum())) for k in range(2, 48)]
+            r, n = zip(*exact, *levels)
+            yield pa.RecordBatch.from_arrays([pa.array(r), pa.array(n)], ["r", "n"])
+
+
+def _often(least: int):
+    """The pairs of frequent words with at least this count."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, counts = (unpacked([row[c]], _PACKED[c]) for c in ("keys", "counts"))
+                chosen = (counts >= least) & (keys < _BY_HASH)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[chosen].view(np.int64)), pa.array(counts[chosen])], ["key", "n"])
+    return run
+
+
+class HeldPairs:
+    """What the most frequent pairs add to the backed-off score."""
+
+    def __init__(self, keys: np.ndarray, gains: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.gains = np.r_[keys[order], np.iinfo(np.uint64).max], np.r_[gains[order], 0.0]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(held, gain)`` of each pair."""
+        at = np.searchsorted(self.keys, keys)
+        held = self.keys[at] == keys
+        return held, np.where(held, self.gains[at], 0.0)
 
 
 def _context_sums(vocabulary, discount: np.ndarray):
@@ -235,14 +264,14 @@ def discounts(of_count: np.ndarray) -> np.ndarray:
     return np.where((ratio > 0) & (ratio < 1), ratio, (r - 0.5) / r)
 
 
-def _own_part(model):
-    """What a text's frequent words say by themselves, and its rarer words."""
+def _own_part(vocabulary, model):
+    """What a text's frequent words and pairs say by themselves, and its rarer words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, backoff, _, _ = model.value
+        words, (backoff, _, often) = vocabulary.value, model.value
         for batch in (b for whole in batches for b in _slices(whole)):
-            hashes, offsets = tokens(batch["text"])
-            text, own = np.repeat(np.arange(len(batch)), np.diff(offsets)), words.numbers(hashes)
-            rare = own == words.rare
+            pairs = Pairs(words, batch["text"], 1)
+            hashes, offsets, own = pairs.second, pairs.offsets, pairs.number
+            text, rare = np.repeat(np.arange(len(batch)), np.diff(offsets)), own == words.rare
 
             def per_text(values: np.ndarray) -> np.ndarray:
                 return np.bincount(text, values, len(batch))
@@ -255,18 +284,20 @@ def _own_part(model):
                 [batch["doc_id"], batch["row"], batch["held_out"], pa.array(np.diff(offsets)),
                  pa.array(per_text((~rare) & (words.counts[own] > 0)).astype(np.int64)),
                  pa.array(per_text(np.where(rare, 0, words.single[own]))),
-                 pa.array(per_text(backoff[own]) + backoff[words.start]), rare_words],
+                 pa.array(per_text(backoff[own] + often.find(pairs.key)[1]) + backoff[words.start]), rare_words],
                 ["doc_id", "row", "held_out", "n_tokens", "n_known", "single", "backoff", "rare"])
     return run
 
 
-def _requests(vocabulary, parts: int):
-    """Per part: the different pairs that some texts need, how often, and by which texts."""
+def _requests(vocabulary, model, parts: int):
+    """Per part: the different pairs that some texts need and no task holds, how often, and by which texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in _slices(whole)):
             pairs, rows = Pairs(vocabulary.value, batch["text"], parts), batch["row"].to_numpy()
             text = np.repeat(np.arange(len(batch)), np.diff(pairs.offsets))
-            for part, mine in _by_part(pairs.part.astype(np.int64)):
+            left = np.flatnonzero(~model.value[2].find(pairs.key)[0])
+            for part, mine in _by_part(pairs.part[left].astype(np.int64)):
+                mine = left[mine]
                 mine = mine[np.argsort(pairs.key[mine], kind="stable")]
                 different, repeats = np.unique(pairs.key[mine], return_counts=True)
                 used, at = np.unique(text[mine], return_inverse=True)
@@ -281,10 +312,10 @@ def _pack_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield _row(int(p), {"words": word[part == p], "changes": change[part == p]})
 
 
-def _answers(model):
+def _answers(vocabulary, model, discount: np.ndarray):
     """Per text: what its seen pairs add to the backed-off score."""
     def run(_: tuple, asked: pa.Table, known: pa.Table) -> pa.Table:
-        words, _, frequent_change, discount = model.value
+        words, frequent_change = vocabulary.value, model.value[1]
         rows, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
         if known.num_rows and asked.num_rows:
             part = Part(words, known.to_pylist()[0])
@@ -312,7 +343,7 @@ def _frequent_words(uses: DataFrame, most: int) -> pa.Table:
     return uses.where(level >= (least[-1] if least else 1 << 20)).toArrow()
 
 
-def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, held: int = HELD_PAIRS) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)``, one row per document.
 
     The model learns from the documents for which ``held_out`` is false and
@@ -320,8 +351,8 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT) ->
     an end token per text; a null text is empty. ``base_score`` is the log10
     probability under single words, each counted once more than seen;
     ``score`` that under the backoff model. Without training documents the two
-    are equal. At most ``frequent`` words are held by every task; the scores do
-    not depend on it.
+    are equal. At most ``frequent`` words and ``held`` pairs are held by every
+    task; the scores do not depend on it.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "katz")
@@ -344,8 +375,12 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT) ->
     pairs = stored(training.mapInArrow(_count_pairs(shared, parts), kind).groupBy("part").applyInArrow(_merge_pairs, kind),
                    f"{folder}/pairs")
     of_count = np.zeros(DISCOUNTED + 1)
+    least = 1 << 48
     for r, n in pairs.select("counts").mapInArrow(_count_counts, "r bigint, n bigint").groupBy("r").agg(F.sum("n")).collect():
-        of_count[r - 1] = n
+        if r > 0:
+            of_count[r - 1] = n
+        elif n <= held:
+            least = min(least, -r)
     discount = discounts(of_count)
 
     # Where all uses of a first word lie in trusted pairs, these give up half a use, so the rest gets something.
@@ -362,9 +397,12 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT) ->
     number = known["word"].to_numpy()
     backoff[number] = known["backoff"].to_numpy()
     change[number] = known["share"].to_numpy() - backoff[number]
-    model = spark.sparkContext.broadcast((words, backoff, change, discount))
+    often = pairs.select("keys", "counts").mapInArrow(_often(least), "key bigint, n bigint").toArrow()
+    keys, n = often["key"].to_numpy().view(np.uint64), often["n"].to_numpy()
+    gains = np.log10(_kept(n, discount)) + change[(keys >> _BITS).astype(int)] - words.single[(keys & _SECOND).astype(int)]
+    model = spark.sparkContext.broadcast((backoff, change, HeldPairs(keys, gains)))
 
-    own = stored(texts.mapInArrow(_own_part(model), f"doc_id {id_type}, row bigint, held_out boolean, n_tokens bigint, "
+    own = stored(texts.mapInArrow(_own_part(shared, model), f"doc_id {id_type}, row bigint, held_out boolean, n_tokens bigint, "
                                   "n_known bigint, single double, backoff double, rare array<bigint>"), f"{folder}/own")
     rarer = contexts.where("not frequent")
     asked_words = own.select("row", F.explode("rare").alias("word"))
@@ -373,9 +411,9 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT) ->
                                 F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + types + 1)))).alias("rare_single")))
     changes = (rarer.select(F.explode("parts").alias("part"), "word", (F.col("share") - F.col("backoff")).alias("change"))
                .mapInArrow(_pack_contexts, "part bigint, words binary, changes binary"))
-    asked = texts.mapInArrow(_requests(shared, parts), "part bigint, asked binary, repeats binary, texts binary, rows binary")
+    asked = texts.mapInArrow(_requests(shared, model, parts), "part bigint, asked binary, repeats binary, texts binary, rows binary")
     gains = (asked.unionByName(changes, allowMissingColumns=True).groupBy("part")
-             .cogroup(pairs.groupBy("part")).applyInArrow(_answers(model), "row bigint, gain double")
+             .cogroup(pairs.groupBy("part")).applyInArrow(_answers(shared, model, discount), "row bigint, gain double")
              .groupBy("row").agg(F.sum("gain").alias("gain")))
     # Rows equal in id and text have one sum for all of them.
     copies = own.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
