@@ -155,12 +155,14 @@ def _verify(threshold: float):
 
 
 def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """``(doc_id, text_key, class_id, n_links)``: one row per document.
+    """``(doc_id, text_key, class_id, n_links, class_key)``: one row per document.
 
     ``n_links`` is the number of other documents whose n-gram set has at least
     this Jaccard similarity to the document's, copies included. ``class_id`` is
     the smallest doc_id among the documents reachable over such links (null if
-    none has an id). ``text_key`` hashes the text. Only ``doc_id`` and ``text``
+    none has an id). ``class_key`` is a number of the class, which also tells
+    classes apart that have the same ``class_id`` because an id repeats with
+    unrelated texts. ``text_key`` hashes the text. Only ``doc_id`` and ``text``
     are read, so other columns cannot clash. An empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -207,23 +209,23 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
                .select("id", "key1", "key2", "least_id", F.coalesce("component", "id").alias("component"),
                        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     named = grouped.groupBy("component").agg(F.min("least_id").alias("class_id"))
-    of_set = grouped.join(named, "component").select("key1", "key2", "class_id", "n_links")
+    of_set = grouped.join(named, "component").select("key1", "key2", "class_id", "n_links", F.col("component").alias("class_key"))
     return signed.select("doc_id", "text_key", "key1", "key2").join(of_set, ["key1", "key2"]).select(
-        "doc_id", "text_key", "class_id", "n_links")
+        "doc_id", "text_key", "class_id", "n_links", "class_key")
 
 
 def one_of_each_class(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` without near-duplicates: of each class the document with the smallest id stays.
 
-    Rows that repeat an id and its text are kept once. Documents without an id
-    go if their class has one with an id; otherwise each of their texts stays once.
+    Documents without an id come after all others; of texts that share an id
+    the one with the smallest hash stays. Rows that repeat an id and its text
+    are kept once.
     """
     found = stored(similarity_classes(docs, **settings), f"{new_run_dir(docs.sparkSession, 'one-of-each')}/classes")
-    rows = found.groupBy("class_id", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("n"))
-    named = rows.where("doc_id = class_id").groupBy("class_id").agg(F.min("text_key").alias("least_key"))
-    rows = rows.join(named, "class_id", "left").withColumn(
-        "stays", F.when(F.col("class_id").isNull(), True)
-        .otherwise(F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("least_key"))))
+    rows = found.groupBy("class_key", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = rows.groupBy("class_key").agg(F.min(rank).alias("first"))
+    rows = rows.join(first, "class_key").withColumn("stays", F.col("first") == rank)
     left = join_rows(docs, rows.where("not stays"), "left_anti")
     repeated = rows.where("stays and n > 1")
     once = join_rows(left, repeated, "left_semi").dropDuplicates(["doc_id", "text"])

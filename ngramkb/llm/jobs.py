@@ -28,7 +28,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document in a mix in which sources weigh 5, 2, 1 and no text occurs more than twice."""
     mixed = mixing.mix_sources(documents(spark, tables_dir))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def text_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

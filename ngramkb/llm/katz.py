@@ -33,7 +33,7 @@ DISCOUNTED = 5  # counts above this are trusted as they are
 PAIRS_PER_PART = 3_000_000
 HELD_PAIRS = 1_000_000
 PAIRS_TOGETHER = 200_000  # of one first word
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 _END_HASH, _START_HASH = np.uint64(0x5BD1E995), np.uint64(0x1B873593)
 _BITS = np.uint64(21)  # of a word's number
 _SECOND = np.uint64((1 << 21) - 1)

@@ -73,7 +73,10 @@ def _extra(filler: Column | None = None) -> Column:
 
 def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.5, repeats: float = 2.0,
                 seed: int = 1, appeal: Column | None = None) -> DataFrame:
-    """``docs`` with ``size`` (words), ``source_size``, ``target`` and ``copies``; see the module.
+    """``(row, size, source_size, target, copies)``; see the module.
+
+    ``row`` has all columns of a document, so that no name can clash; ``size``
+    and ``source_size`` count words.
 
     ``appeal``, a positive number per document, makes documents of a source
     appear in that proportion (up to ``repeats`` times); by default all words of
@@ -83,8 +86,8 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: fl
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "mixing")
-    marked = docs.withColumns({"size": word_count(), "_draw": _draw(seed),
-                               "_appeal": F.lit(1.0) if appeal is None else appeal.cast("double")})
+    marked = docs.select(F.struct("*").alias("row"), "source", word_count().alias("size"), _draw(seed).alias("_draw"),
+                         (F.lit(1.0) if appeal is None else appeal.cast("double")).alias("_appeal"))
     small = stored(marked.select("source", "size", "_draw", "_appeal"), f"{folder}/sizes")
     plan = source_targets(small.groupBy("source").agg(F.sum("size").alias("source_size")), cycle, share, repeats)
     plan = stored(plan, f"{folder}/targets")
@@ -155,4 +158,4 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: fl
                                          F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of"), f"{folder}/plan")
     extra = _extra(F.col("_filler"))
     return (ranked(with_plan(marked, final)).withColumn("copies", (F.floor("_expected") + extra).cast("int"))
-            .select(*(F.col(f"`{c}`") for c in docs.columns), "size", "source_size", "target", "copies"))
+            .select("row", "size", "source_size", "target", "copies"))

@@ -152,7 +152,8 @@ def masked(docs: DataFrame, mask: str = "[secret]", **settings) -> DataFrame:
 
     Overlapping spans are masked as one. All rows and columns stay.
     """
-    found = find_secrets(docs, **settings)
+    # Only the text goes beside the whole row, so columns of the documents cannot clash with the ones in between.
+    found = find_secrets(docs.select(F.struct("*").alias("row"), "text"), **settings)
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, span: Column) -> Column:
@@ -165,10 +166,11 @@ def masked(docs: DataFrame, mask: str = "[secret]", **settings) -> DataFrame:
         "secrets", start, step,
         lambda state: F.concat(state["out"], F.col("text").substr((state["at"] + 1).cast("int"), F.char_length("text")))))
     changed = found.withColumn("text", text)
+    new = {c: F.col("row")[c].alias(c) for c in docs.columns} | {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.size("secrets") == 0, F.col("n_chars"))
-                                     .otherwise(F.char_length("text")).cast(docs.schema["n_chars"].dataType))
-    return changed.select(*(F.col(f"`{c}`") for c in docs.columns))
+        new["n_chars"] = (F.when(F.size("secrets") == 0, F.col("row.n_chars")).otherwise(F.char_length("text"))
+                          .cast(docs.schema["n_chars"].dataType).alias("n_chars"))
+    return changed.select(*new.values())
 
 
 def written(spans: Column) -> Column:
