@@ -11,6 +11,7 @@ the session's shared folder, and the next stage reads that.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ngramkb.llm import decontamination, jaccard_join, mixing, quality, secret_scan
 from ngramkb.runtime import new_run_dir, stored
@@ -38,8 +39,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of the mix, with the number of ``copies`` that each has in it."""
-    return mixing.mix_sources(docs).where("copies > 0").select(*docs.columns, "copies")
+    """Documents of the mix, with the number of ``copies`` that each has in it (``copies_`` if they have such a column)."""
+    name = "copies"
+    while name in docs.columns:
+        name += "_"
+    return mixing.mix_sources(docs).where("copies > 0").select("row.*", F.col("copies").alias(name))
 
 
 STAGES = [
