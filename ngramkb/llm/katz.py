@@ -122,13 +122,26 @@ def number_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first.astype(np.uint64) << _BITS | second.astype(np.uint64)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [np.unique(tokens(b["text"])[0], return_counts=True) for b in _slices(batch)]
-        if found:
-            words, at = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
-            n = np.bincount(at, np.concatenate([c for _, c in found]), len(words)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+def _count_words(parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(tokens(b["text"])[0], return_counts=True) for b in _slices(batch)]
+            if found:
+                words, counts = _words_added_up(*map(np.concatenate, zip(*found)))
+                for part, mine in _by_part((words % np.uint64(parts)).astype(np.int64)):
+                    yield _row(part, {"words": words[mine], "uses": counts[mine]})
+    return run
+
+
+def _words_added_up(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    words, at = np.unique(words, return_inverse=True)
+    return words, np.bincount(at, counts, len(words)).astype(np.int64)
+
+
+def _merge_words(table: pa.Table) -> pa.Table:
+    """A row for each word of a part."""
+    words, counts = _words_added_up(*(unpacked(table[c].to_pylist(), kind) for c, kind in (("words", np.uint64), ("uses", np.int64))))
+    return pa.table({"word": words.view(np.int64), "n": counts})
 
 
 _PACKED = {"keys": np.uint64, "counts": np.int64, "first": np.uint64, "second": np.uint64}
@@ -361,8 +374,10 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, hel
                         F.xxhash64("doc_id", "text").alias("row"))
     training = texts.where("not held_out").select("text")
 
-    uses = stored(training.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")),
-                  f"{folder}/words")
+    # Different words are at most as many as words; a part has some hundred thousand of them.
+    word_parts = max(8, training.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions())
+    uses = stored(training.mapInArrow(_count_words(word_parts), "part bigint, words binary, uses binary").groupBy("part")
+                  .applyInArrow(_merge_words, "word bigint, n bigint"), f"{folder}/words")
     end = int(_END_HASH)
     total, types, ends = uses.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
                                   F.coalesce(F.max(F.when(F.col("word") == end, F.col("n"))), F.lit(0))).first()
