@@ -400,13 +400,13 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, hel
 
     # Where all uses of a first word lie in trusted pairs, these give up half a use, so the rest gets something.
     left = F.greatest(1 - F.col("seen") / F.col("uses"), 0.5 / F.col("uses"))
+    sums = stored(pairs.mapInArrow(_context_sums(shared, discount), "part bigint, word bigint, frequent boolean, uses double, "
+                                   "seen double, mass double"), f"{folder}/sums")
     contexts = stored(
-        pairs.mapInArrow(_context_sums(shared, discount), "part bigint, word bigint, frequent boolean, uses double, seen double, mass double")
-        .groupBy("word", "frequent").agg(*(F.sum(c).alias(c) for c in ("uses", "seen", "mass")), F.collect_list("part").alias("parts"))
-        .withColumn("left", left)
+        sums.groupBy("word", "frequent").agg(*(F.sum(c).alias(c) for c in ("uses", "seen", "mass"))).withColumn("left", left)
         .select("word", "frequent", F.log10(F.col("left") / F.greatest(1 - F.col("mass"), F.lit(1e-12))).alias("backoff"),
-                F.log10((1 - F.col("left")) / F.col("seen")).alias("share"),  # of one discounted use
-                F.when(~F.col("frequent"), F.col("parts")).alias("parts")), f"{folder}/contexts")
+                F.log10((1 - F.col("left")) / F.col("seen")).alias("share")),  # of one discounted use
+        f"{folder}/contexts")
     known = contexts.where("frequent").select("word", "backoff", "share").toArrow()
     backoff, change = np.zeros(words.rare + 1), np.zeros(words.rare + 1)
     number = known["word"].to_numpy()
@@ -424,7 +424,8 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, hel
     rare = (asked_words.join(uses, "word", "left").join(rarer.select("word", "backoff"), "word", "left")
             .groupBy("row").agg(F.count("n").alias("rare_known"), F.sum("backoff").alias("rare_backoff"),
                                 F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + types + 1)))).alias("rare_single")))
-    changes = (rarer.select(F.explode("parts").alias("part"), "word", (F.col("share") - F.col("backoff")).alias("change"))
+    changes = (sums.where("not frequent").select("part", "word")
+               .join(rarer.select("word", (F.col("share") - F.col("backoff")).alias("change")), "word").select("part", "word", "change")
                .mapInArrow(_pack_contexts, "part bigint, words binary, changes binary"))
     asked = texts.mapInArrow(_requests(shared, model, parts), "part bigint, asked binary, repeats binary, texts binary, rows binary")
     gains = (asked.unionByName(changes, allowMissingColumns=True).groupBy("part")
