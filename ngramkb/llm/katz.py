@@ -30,7 +30,8 @@ from ngramkb.runtime import new_run_dir, stored
 
 FREQUENT = 1_000_000
 DISCOUNTED = 5  # counts above this are trusted as they are
-PAIRS_PER_PART = 3_000_000
+PAIRS_PER_PART = 1_000_000
+PARTS_PER_FILE = 4
 HELD_PAIRS = 1_000_000
 PAIRS_TOGETHER = 200_000  # of one first word
 SLICE_BYTES = 2 << 20
@@ -47,9 +48,18 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets[1:], _END_HASH), offsets + np.arange(len(offsets))
 
 
-def packed(values: np.ndarray) -> bytes:
-    """All first bytes of the numbers, then all second ones and so on: high bytes are mostly 0 and compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+def packed(values: np.ndarray, borders: np.ndarray | None = None) -> pa.Array:
+    """The numbers between each two borders as one piece: all first bytes, then all second ones and so on.
+
+    High bytes are mostly 0, so a piece compresses well. Without borders there is one piece.
+    """
+    borders = np.array([0, len(values)]) if borders is None else borders
+    size, lengths = values.itemsize, np.diff(borders)
+    at, step = np.arange(len(values)) + np.repeat(borders[:-1] * (size - 1), lengths), np.repeat(lengths, lengths)
+    data, single = np.empty(len(values) * size, np.uint8), np.ascontiguousarray(values).view(np.uint8).reshape(-1, size)
+    for byte in range(size):
+        data[at + byte * step] = single[:, byte]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer((borders * size).astype(np.int32)), pa.py_buffer(data)])
 
 
 def unpacked(data: list[bytes | None], kind: type) -> np.ndarray:
@@ -128,8 +138,10 @@ def _count_words(parts: int):
             found = [np.unique(tokens(b["text"])[0], return_counts=True) for b in _slices(batch)]
             if found:
                 words, counts = _words_added_up(*map(np.concatenate, zip(*found)))
-                for part, mine in _by_part((words % np.uint64(parts)).astype(np.int64)):
-                    yield _row(part, {"words": words[mine], "uses": counts[mine]})
+                part = (words % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                present, borders = _borders(part[order])
+                yield _rows(present, {"words": (words[order], borders), "uses": (counts[order], borders)})
     return run
 
 
@@ -144,56 +156,62 @@ def _merge_words(table: pa.Table) -> pa.Table:
     return pa.table({"word": words.view(np.int64), "n": counts})
 
 
-_PACKED = {"keys": np.uint64, "counts": np.int64, "first": np.uint64, "second": np.uint64}
+# Pairs of two frequent words have a key, those with a rarer word the hashes of both.
+_PACKED = {"keys": np.uint64, "counts": np.int64, "first": np.uint64, "second": np.uint64, "rare_counts": np.int64}
+_PAIRS = "part bigint, keys binary, counts binary, first binary, second binary, rare_counts binary"
 
 
-def _by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(part, kind="stable")
-    borders = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1)) if len(part) else []
-    for low, high in zip(borders[:-1], borders[1:]):
-        yield int(part[order[low]]), order[low:high]
+def _borders(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of a sorted array and where each begins, then its end."""
+    present, starts = np.unique(part, return_index=True)
+    return present, np.r_[starts, len(part)]
 
 
-def _row(part: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([part]), *(pa.array([packed(x)]) for x in columns.values())], ["part", *columns])
+def _rows(part: np.ndarray, columns: dict[str, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """A row for each part, from the values of each column and the borders between parts."""
+    return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), *(packed(*c) for c in columns.values())], ["part", *columns])
 
 
-def _added_up(keys: np.ndarray, counts: np.ndarray, first: np.ndarray, second: np.ndarray) -> dict[str, np.ndarray]:
-    """Each different pair once with all its counts. Hashes of the words are kept for pairs that go by hash, which come last."""
-    order = np.argsort(keys, kind="stable")
-    sorted_keys = keys[order]
-    starts = np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])[:len(keys)]
-    by_hash = len(keys) - len(first)
-    once = order[starts]
-    once = once[keys[once] >= _BY_HASH] - by_hash
-    return {"keys": sorted_keys[starts], "counts": np.add.reduceat(counts[order], starts) if len(keys) else counts,
-            "first": first[once], "second": second[once]}
+def _once(part: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each different key, by part and key, and how often the key is there."""
+    order = np.lexsort((keys, part))
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])[:len(keys)]
+    return order[starts], np.diff(np.r_[starts, len(keys)])
 
 
 def _count_pairs(vocabulary, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in _slices(whole)):
             pairs = Pairs(vocabulary.value, batch["text"], parts)
-            for part, mine in _by_part(pairs.part.astype(np.int64)):
-                mine = np.r_[mine[~pairs.rare[mine]], mine[pairs.rare[mine]]]
-                rare = mine[pairs.rare[mine]]
-                yield _row(part, _added_up(pairs.key[mine], np.ones(len(mine), np.int64), pairs.first[rare], pairs.second[rare]))
+            present, columns = np.unique(pairs.part), {}
+            for rare, values in ((False, {"keys": pairs.key}), (True, {"first": pairs.first, "second": pairs.second})):
+                own = np.flatnonzero(pairs.rare == rare)
+                at, counts = _once(pairs.part[own], pairs.key[own])
+                at = own[at]
+                borders = np.r_[np.searchsorted(pairs.part[at], present), len(at)]
+                columns |= {name: (x[at], borders) for name, x in values.items()}
+                columns["rare_counts" if rare else "counts"] = counts, borders
+            yield _rows(present, {name: columns[name] for name in _PACKED})
     return run
 
 
 def _merge_pairs(table: pa.Table) -> pa.Table:
-    keys, counts, first, second = (unpacked(table[c].to_pylist(), kind) for c, kind in _PACKED.items())
-    by_hash = keys >= _BY_HASH
-    order = np.argsort(by_hash, kind="stable")
-    return pa.Table.from_batches([_row(table["part"][0].as_py(), _added_up(keys[order], counts[order], first, second))])
+    """One row for a part, with each different pair once."""
+    keys, counts, first, second, rare_counts = (unpacked(table[c].to_pylist(), kind) for c, kind in _PACKED.items())
+    keys, counts = _words_added_up(keys, counts)
+    different, at, same = np.unique(hash_key(first, second), return_index=True, return_inverse=True)
+    merged = (keys, counts, first[at], second[at], np.bincount(same, rare_counts, len(different)).astype(np.int64))
+    return pa.Table.from_arrays([table["part"][:1], *(pa.chunked_array([packed(x)]) for x in merged)], ["part", *_PACKED])
 
 
 class Part:
     """A part of the pair table: keys, counts, numbers of both words and the single-word score of the second."""
 
     def __init__(self, words: Vocabulary, row: dict[str, bytes]):
-        self.keys, self.counts, self.first_hash, second = (unpacked([row[c]], kind) for c, kind in _PACKED.items())
-        common = len(self.keys) - len(second)
+        keys, counts, self.first_hash, second, rare_counts = (unpacked([row[c]], kind) for c, kind in _PACKED.items())
+        common = len(keys)
+        self.keys, self.counts = np.r_[keys, hash_key(self.first_hash, second)], np.r_[counts, rare_counts]
         self.first = np.r_[(self.keys[:common] >> _BITS).astype(np.int64), words.numbers(self.first_hash)]
         number = np.r_[(self.keys[:common] & _SECOND).astype(np.int64), words.numbers(second)]
         self.single = words.single[number]
@@ -213,8 +231,8 @@ def _kept(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
 def _count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many pairs have each count up to DISCOUNTED + 1, and how many reach each power of two."""
     for batch in batches:
-        for packed_counts in batch["counts"].to_pylist():
-            counts = unpacked([packed_counts], np.int64)
+        for row in batch.to_pylist():
+            counts = unpacked(list(row.values()), np.int64)
             exact = [(r, int((counts == r).sum())) for r in range(1, DISCOUNTED + 2)]
             levels = [(-(1 << k), int((counts >= 1 << k).sum())) for k in range(2, 48)]
             r, n = zip(*exact, *levels)
@@ -227,7 +245,7 @@ def _often(least: int):
         for batch in batches:
             for row in batch.to_pylist():
                 keys, counts = (unpacked([row[c]], _PACKED[c]) for c in ("keys", "counts"))
-                chosen = (counts >= least) & (keys < _BY_HASH)
+                chosen = counts >= least
                 yield pa.RecordBatch.from_arrays([pa.array(keys[chosen].view(np.int64)), pa.array(counts[chosen])], ["key", "n"])
     return run
 
@@ -309,20 +327,24 @@ def _requests(vocabulary, model, parts: int):
             pairs, rows = Pairs(vocabulary.value, batch["text"], parts), batch["row"].to_numpy()
             text = np.repeat(np.arange(len(batch)), np.diff(pairs.offsets))
             left = np.flatnonzero(~model.value[2].find(pairs.key)[0])
-            for part, mine in _by_part(pairs.part[left].astype(np.int64)):
-                mine = left[mine]
-                mine = mine[np.argsort(pairs.key[mine], kind="stable")]
-                different, repeats = np.unique(pairs.key[mine], return_counts=True)
-                used, at = np.unique(text[mine], return_inverse=True)
-                yield _row(part, {"asked": different, "repeats": repeats.astype(np.uint32), "texts": at.astype(np.uint16), "rows": rows[used]})
+            left = left[np.lexsort((pairs.key[left], pairs.part[left]))]
+            key, (present, borders) = pairs.key[left], _borders(pairs.part[left])
+            starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])[:len(key)]
+            different = np.searchsorted(starts, borders)
+            part = np.repeat(np.arange(len(present)), np.diff(borders))
+            used, at = np.unique(part * len(batch) + text[left], return_inverse=True)
+            of_part = np.searchsorted(used, np.arange(len(present) + 1) * len(batch))
+            yield _rows(present, {"asked": (key[starts], different), "repeats": (np.diff(np.r_[starts, len(key)]).astype(np.uint32), different),
+                                  "texts": ((at - of_part[part]).astype(np.uint16), borders), "rows": (rows[used % len(batch)], of_part)})
     return run
 
 
 def _pack_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         part, word, change = (batch[c].to_numpy() for c in ("part", "word", "change"))
-        for p in np.unique(part):
-            yield _row(int(p), {"words": word[part == p], "changes": change[part == p]})
+        order = np.argsort(part, kind="stable")
+        present, borders = _borders(part[order])
+        yield _rows(present, {"words": (word[order], borders), "changes": (change[order], borders)})
 
 
 def _answers(vocabulary, model, discount: np.ndarray):
@@ -386,12 +408,12 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, hel
     shared = spark.sparkContext.broadcast(words)
 
     parts = max(8, math.ceil(total / PAIRS_PER_PART))
-    kind = "part bigint, keys binary, counts binary, first binary, second binary"
-    pairs = stored(training.mapInArrow(_count_pairs(shared, parts), kind).groupBy("part").applyInArrow(_merge_pairs, kind),
-                   f"{folder}/pairs")
+    counted = training.mapInArrow(_count_pairs(shared, parts), _PAIRS).groupBy("part").applyInArrow(_merge_pairs, _PAIRS)
+    counted.write.option("maxRecordsPerFile", PARTS_PER_FILE).parquet(f"{folder}/pairs")  # a reader holds a whole file
+    pairs = spark.read.parquet(f"{folder}/pairs")
     of_count = np.zeros(DISCOUNTED + 1)
     least = 1 << 48
-    for r, n in pairs.select("counts").mapInArrow(_count_counts, "r bigint, n bigint").groupBy("r").agg(F.sum("n")).collect():
+    for r, n in pairs.select("counts", "rare_counts").mapInArrow(_count_counts, "r bigint, n bigint").groupBy("r").agg(F.sum("n")).collect():
         if r > 0:
             of_count[r - 1] = n
         elif n <= held:
@@ -404,7 +426,7 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, hel
                                    "seen double, mass double"), f"{folder}/sums")
     contexts = stored(
         sums.groupBy("word", "frequent").agg(*(F.sum(c).alias(c) for c in ("uses", "seen", "mass"))).withColumn("left", left)
-        .select("word", "frequent", F.log10(F.col("left") / F.greatest(1 - F.col("mass"), F.lit(1e-12))).alias("backoff"),
+        .select("word", "frequent", F.col("uses").cast("bigint").alias("n"), F.log10(F.col("left") / F.greatest(1 - F.col("mass"), F.lit(1e-12))).alias("backoff"),
                 F.log10((1 - F.col("left")) / F.col("seen")).alias("share")),  # of one discounted use
         f"{folder}/contexts")
     known = contexts.where("frequent").select("word", "backoff", "share").toArrow()
@@ -421,7 +443,8 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, hel
                                   "n_known bigint, single double, backoff double, rare array<bigint>"), f"{folder}/own")
     rarer = contexts.where("not frequent")
     asked_words = own.select("row", F.explode("rare").alias("word"))
-    rare = (asked_words.join(uses, "word", "left").join(rarer.select("word", "backoff"), "word", "left")
+    # Every word comes before another or the end, so its uses as a first word are all its uses.
+    rare = (asked_words.join(rarer.select("word", "n", "backoff"), "word", "left")
             .groupBy("row").agg(F.count("n").alias("rare_known"), F.sum("backoff").alias("rare_backoff"),
                                 F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + types + 1)))).alias("rare_single")))
     changes = (sums.where("not frequent").select("part", "word")
