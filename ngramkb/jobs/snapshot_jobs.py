@@ -12,7 +12,7 @@ from ngramkb.operators import comparison, estimation, halves, text_ngrams
 from ngramkb.plans import knowledge_base as kb
 from ngramkb.runtime import new_run_dir, stored
 from ngramkb.sources import corpus, stages, tables
-from ngramkb.sources.snapshot import CountSnapshot
+from ngramkb.sources.batches import read_counts, write_counts
 
 # DuckDB: held-out probabilities of a counts relation {c}(ngram, r1, r2).
 _PROBS_OF = r"""
@@ -82,10 +82,9 @@ def _corpus_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _merged_snapshot(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
-    snap = CountSnapshot(spark, f"{run}/snapshot")
-    snap.initialize(_count_rows(spark, tables_dir), batch_id="count_lines")
-    corpus_path = f"{tables_dir.rstrip('/')}/ngram_lines.parquet"
-    return snap.merge(_corpus_counts(spark, tables_dir), batch_id=corpus_path)
+    write_counts(_count_rows(spark, tables_dir), f"{run}/snapshot")
+    write_counts(_corpus_counts(spark, tables_dir), f"{run}/snapshot", "ngram_lines")
+    return read_counts(spark, f"{run}/snapshot")
 
 
 def merge_counts_into_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

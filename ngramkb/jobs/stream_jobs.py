@@ -15,10 +15,9 @@ from ngramkb.jobs.request_jobs import (INGEST_FEED_LINES_SQL, PREDICT_NEXT_WORDS
                                        corpus_scored)
 from ngramkb.jobs.stage_jobs import _COUNT_LINES_SQL
 from ngramkb.operators.feed import FEED_OUTPUT
-from ngramkb.operators.halves import count_by_half
 from ngramkb.runtime import new_run_dir, stored
 from ngramkb.sources import stages, tables
-from ngramkb.sources.snapshot import CountSnapshot
+from ngramkb.sources.batches import write_counts
 from ngramkb.streaming import feed_streams as fs
 
 _FIRST_SQL = r"""
@@ -113,37 +112,31 @@ def stream_quarantine_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_dedup_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per feed record with its first delivery and number of deliveries."""
-    log = fs.dedup_feed(_feed(spark, tables_dir), new_run_dir(spark, "stream_dedup"))
-    return log.read_latest(["source", "row_id"]).select(
+    return fs.dedup_feed(_feed(spark, tables_dir), new_run_dir(spark, "stream_dedup")).select(
         "source", "row_id", "line", "event_time", "first_ingest", "deliveries")
 
 
 def stream_half_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running half counts per n-gram from first deliveries of valid feed lines."""
-    log = fs.half_counts_stream(_feed(spark, tables_dir), new_run_dir(spark, "stream_half_counts"))
-    return fs.running_half_counts(log)
+    return fs.half_counts_stream(_feed(spark, tables_dir), new_run_dir(spark, "stream_half_counts"))
 
 
 def stream_class_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class table restated after every feed batch; returns the latest."""
-    state = fs.class_probability_stream(_feed(spark, tables_dir), new_run_dir(spark, "stream_classes"))
-    return state.read("r bigint, t_r bigint, n_r bigint, p double")
+    return fs.class_probability_stream(_feed(spark, tables_dir), new_run_dir(spark, "stream_classes"))
 
 
 def stream_upsert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored counts snapshot with every feed batch merged in once."""
     run = new_run_dir(spark, "stream_upsert_counts")
-    snapshot = CountSnapshot(spark, f"{run}/snapshot")
-    rows = stages.parse_count_lines(tables.count_lines(spark, tables_dir))
-    snapshot.initialize(count_by_half(rows), batch_id="count_lines")
-    fs.upsert_counts_stream(_feed(spark, tables_dir), snapshot, run)
-    return snapshot.read().select("ngram", "r1", "r2")
+    write_counts(stages.parse_count_lines(tables.count_lines(spark, tables_dir)), f"{run}/snapshot")
+    return fs.upsert_counts_stream(_feed(spark, tables_dir), f"{run}/snapshot", run)
 
 
 def stream_windowed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly occurrence totals per n-gram by event time, late records left out."""
-    emitted, state = fs.windowed_counts_stream(_feed(spark, tables_dir), new_run_dir(spark, "stream_windows"))
-    return fs.windowed_counts_result(emitted, state)
+    closed, still_open = fs.windowed_counts_stream(_feed(spark, tables_dir), new_run_dir(spark, "stream_windows"))
+    return closed.unionByName(still_open)
 
 
 def _serving_table(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
@@ -161,7 +154,6 @@ def stream_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, answered requests, hits and hit rate per UTC hour of the request stream."""
     run = new_run_dir(spark, "stream_hourly_hit_rate")
-    log = fs.hourly_hit_rate_stream(_requests(spark, tables_dir), _serving_table(spark, tables_dir, run), run)
-    latest = log.read_latest(["window_start"])
-    return latest.select("window_start", "requests", "answered", "hits",
+    hourly = fs.hourly_hit_rate_stream(_requests(spark, tables_dir), _serving_table(spark, tables_dir, run), run)
+    return hourly.select("window_start", "requests", "answered", "hits",
                          (F.col("hits") / F.col("requests")).alias("hit_rate"))

@@ -94,15 +94,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(max(min_partitions or 0, SPREAD_SLICES_PER_CORE * cores))
 
 
-def execute(df: DataFrame) -> None:
-    """Compute every row of ``df`` and keep none.
-
-    A replayed micro-batch whose rows are stored already still has to run, or
-    Spark cannot commit the state of the stream's aggregations for it.
-    """
-    df.write.format("noop").mode("overwrite").save()
-
-
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` (which must not exist) and read it back.
 

@@ -7,8 +7,6 @@ a write that stopped part way.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -34,46 +32,3 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
-
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file at once with all its text; fails if it already exists.
-
-    The text is written under a temporary name and renamed, so a reader never
-    sees a marker that is empty or cut short.
-    """
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
-    p, fs = _path_and_fs(spark, draft)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if not rename(spark, draft, path):
-        raise FileExistsError(path)
-
-
-def read_marker(spark: SparkSession, path: str) -> str:
-    p, fs = _path_and_fs(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(str(line))
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename within one file system; False when ``dst`` already exists."""
-    s, fs = _path_and_fs(spark, src)
-    d, _ = _path_and_fs(spark, dst)
-    if fs.exists(d):
-        return False
-    return bool(fs.rename(s, d))

@@ -2,8 +2,8 @@
 
 Every job reads its source with ``readStream``, keeps its progress in a
 checkpoint folder and writes through an exactly-once sink: Spark's file sink,
-or a :class:`~ngramkb.streaming.changelog.Changelog` written from
-``foreachBatch`` (a replayed batch id is skipped). Restarting a job on the same
+or a table with one partition for each batch (:mod:`ngramkb.sources.batches`)
+written from ``foreachBatch``, where a replayed batch replaces itself. Restarting a job on the same
 folders resumes after the last committed batch.
 
 A feed record (source, row_id) counts once, from its earliest delivery: a
@@ -15,7 +15,6 @@ batch changes nothing; the feed is read in arrival order across batches.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +27,7 @@ from ngramkb.operators.feed import validate_feed_lines
 from ngramkb.operators.halves import split_by_parity
 from ngramkb.operators.ordering import exclusive_running_max
 from ngramkb.operators.prediction import best_continuations, request_contexts
-from ngramkb.runtime import execute
-from ngramkb.sources import storage
-from ngramkb.sources.snapshot import CountSnapshot
-from ngramkb.streaming.changelog import BatchState, Changelog
+from ngramkb.sources.batches import read_batches, read_counts, write_batch, write_counts
 
 FEED_SCHEMA = "ingest_time timestamp, event_time timestamp, source string, row_id bigint, line string"
 REQUEST_SCHEMA = "request_id bigint, request_time timestamp, context string, typed_word string"
@@ -109,152 +105,121 @@ def quarantine_feed(feed: DataFrame, out_dir: str) -> tuple[str, str]:
     return records, quarantine
 
 
+def _latest_updates(rows: DataFrame, keys: list[str], path: str, checkpoint: str) -> DataFrame:
+    """Store each batch's updates of a streaming aggregation; returns every key's row from the last batch that has it."""
+    run_available(rows.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: write_batch(df, path, batch_id)), checkpoint)
+    values = [c for c in rows.columns if c not in keys]
+    schema = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in rows.schema)
+    return (read_batches(rows.sparkSession, path, schema).groupBy(*keys)
+            .agg(F.max_by(F.struct(*values), "batch").alias("_last")).select(*keys, "_last.*"))
+
+
 # ---------------------------------------------------------------- dedup
 
-def dedup_feed(feed: DataFrame, out_dir: str) -> Changelog:
+def dedup_feed(feed: DataFrame, out_dir: str) -> DataFrame:
     """Keep one row per record: first delivery, its line and event time, and deliveries so far."""
     rows = record_updates(feed).select("source", "row_id", "line", "event_time",
                                        F.col("ingest_time").alias("first_ingest"), "deliveries")
-    log = Changelog(feed.sparkSession, f"{out_dir}/records")
-    run_available(rows.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.append(df, bid)),
-                  f"{out_dir}/_checkpoints/dedup")
-    return log
+    return _latest_updates(rows, ["source", "row_id"], f"{out_dir}/records", f"{out_dir}/_checkpoints/dedup")
 
 
 # ---------------------------------------------------------------- half counts
 
-def stream_identity(spark: SparkSession, checkpoint: str) -> str:
-    """A name for the stream with this checkpoint folder, the same after every restart.
+def upsert_counts_stream(feed: DataFrame, counts: str, out_dir: str, name: str = "feed",
+                         after_batch: Callable[[int], None] | None = None) -> DataFrame:
+    """Add each batch's half counts to the counts table at ``counts`` once; returns the table's current rows.
 
-    Batch numbers start at 0 in each stream, so a snapshot fed by several needs it to tell their batches apart.
+    Streams that share a table need different names, which tell their batches apart.
     """
-    path = f"{checkpoint}.identity"
-    if not storage.exists(spark, path):
-        storage.write_marker(spark, path, uuid.uuid4().hex)
-    return storage.read_marker(spark, path)
-
-
-def half_counts_stream(feed: DataFrame, out_dir: str,
-                       after_batch: Callable[[CountSnapshot, int], None] | None = None) -> CountSnapshot:
-    """Running half counts kept as a counts snapshot: each batch's counts are merged once.
-
-    A merge appends only the batch's counts (compacted every few batches), so
-    a batch costs what it brings, not what the stream has seen.
-    """
-    spark = feed.sparkSession
-    snapshot = CountSnapshot(spark, f"{out_dir}/counts")
-    if snapshot.current_version() is None:
-        snapshot.initialize(spark.createDataFrame([], "ngram string, r1 bigint, r2 bigint"), batch_id="empty")
-    stream = stream_identity(spark, f"{out_dir}/_checkpoints/half_counts")
-
     def step(batch: DataFrame, batch_id: int) -> None:
-        snapshot.merge(_valid_half_deltas(batch), batch_id=f"{stream}-{batch_id}")
+        write_counts(_valid_half_deltas(batch), counts, f"{name}-{batch_id}")
         if after_batch is not None:
-            after_batch(snapshot, batch_id)
+            after_batch(batch_id)
 
-    _for_each_new_record(feed, step, f"{out_dir}/_checkpoints/half_counts")
-    return snapshot
+    _for_each_new_record(feed, step, f"{out_dir}/_checkpoints/{name}")
+    return read_counts(feed.sparkSession, counts).select("ngram", "r1", "r2")
 
 
-def running_half_counts(snapshot: CountSnapshot) -> DataFrame:
-    """The current ``(ngram, r1, r2)`` of a running half-count snapshot."""
-    return snapshot.read().select("ngram", "r1", "r2")
+def half_counts_stream(feed: DataFrame, out_dir: str) -> DataFrame:
+    """Running half counts ``(ngram, r1, r2)`` of the feed."""
+    return upsert_counts_stream(feed, f"{out_dir}/counts", out_dir)
 
 
-def class_probability_stream(feed: DataFrame, out_dir: str) -> BatchState:
+def class_probability_stream(feed: DataFrame, out_dir: str) -> DataFrame:
     """The class table ``(r, t_r, n_r, p)``, restated from the running counts after each batch."""
-    spark = feed.sparkSession
-    tables = BatchState(spark, f"{out_dir}/classes")
+    spark, counts, classes = feed.sparkSession, f"{out_dir}/counts", f"{out_dir}/classes"
 
-    def restate(snapshot: CountSnapshot, batch_id: int) -> None:
-        found = tables.latest()
-        if found is not None and found[0] >= batch_id:
-            return
-        classes = class_probabilities(frequency_class_stats(running_half_counts(snapshot)))
-        tables.commit(classes.select("r", "t_r", "n_r", "p"), batch_id, {})
+    def restate(batch_id: int) -> None:
+        table = class_probabilities(frequency_class_stats(read_counts(spark, counts)))
+        write_batch(table.select("r", "t_r", "n_r", "p"), classes, batch_id)
 
-    half_counts_stream(feed, out_dir, after_batch=restate)
-    return tables
-
-
-def upsert_counts_stream(feed: DataFrame, snapshot: CountSnapshot, out_dir: str) -> CountSnapshot:
-    """Merge each batch's half counts into the stored snapshot, once per batch id."""
-    stream = stream_identity(feed.sparkSession, f"{out_dir}/_checkpoints/upsert")
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        snapshot.merge(_valid_half_deltas(batch), batch_id=f"{stream}-{batch_id}")
-
-    _for_each_new_record(feed, step, f"{out_dir}/_checkpoints/upsert")
-    return snapshot
+    upsert_counts_stream(feed, counts, out_dir, after_batch=restate)
+    tables = read_batches(spark, classes, "r bigint, t_r bigint, n_r bigint, p double")
+    last = tables.agg(F.max("batch")).first()[0]
+    return tables.where(F.col("batch") == F.lit(last)).drop("batch")
 
 
 # ---------------------------------------------------------------- windows
 
-_PENDING_SCHEMA = "window_start timestamp, ngram string, occurrences bigint, records bigint"
+_WINDOWS = "window_start timestamp, ngram string, occurrences bigint, records bigint"
+_PROGRESS = "last_arrival timestamp, before_last bigint, largest bigint"
 
 
-def windowed_counts_stream(feed: DataFrame, out_dir: str) -> tuple[Changelog, BatchState]:
-    """Hourly totals per n-gram by event time; late records are left out.
+def windowed_counts_stream(feed: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Hourly totals per n-gram by event time, as ``(closed, open)`` windows; late records are left out.
 
     A record is late when its event time is more than two hours before the
     largest event time of earlier-arriving records (first deliveries of valid
     lines with an event time). That running maximum is carried from batch to
-    batch; within a batch it is a distributed prefix maximum over the batch's
-    distinct arrival times. A window is emitted once the running maximum is
-    two hours past its end, after which no record can reach it; open windows
-    stay in the carried state.
+    batch, with the last arrival time and the maximum before it, by which
+    records of a later batch with the same arrival time are judged. Within a
+    batch it is a distributed prefix maximum over the distinct arrival times.
+    A window closes once no record can reach it; open windows are carried on.
     """
     spark = feed.sparkSession
-    emitted = Changelog(spark, f"{out_dir}/windows")
-    state = BatchState(spark, f"{out_dir}/open_windows")
+    closed, still_open, progress = (f"{out_dir}/{name}" for name in ("windows", "open_windows", "progress"))
+
+    def carried(before: int | None) -> tuple:
+        """The last batch (before the given one), its progress and its open windows."""
+        steps, windows = read_batches(spark, progress, _PROGRESS), read_batches(spark, still_open, _WINDOWS)
+        if before is not None:
+            steps = steps.where(F.col("batch") < before)
+        last = steps.orderBy(F.desc("batch")).first()
+        return last, windows.where(F.col("batch") == F.lit(last.batch if last else None).cast("bigint")).drop("batch")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        found = state.latest()
-        if found is not None and found[0] >= batch_id:
-            execute(batch)
-            return
-        prev_max = found[1].get("max_event_micros") if found else None
+        last, pending = carried(batch_id)
+        arrival, before, largest = last[:3] if last else (None, None, None)
         typed = validate_feed_lines(batch, keep=("event_time",)).where(F.col("reason").isNull())
         rows = (typed.where(F.col("event_time").isNotNull())
                 .select("ingest_time", F.unix_micros("event_time").alias("ev"), "event_time", "ngram", "occurrences")
                 .persist())
         try:
             per_arrival = rows.groupBy("ingest_time").agg(F.max("ev").alias("_mx"))
-            with exclusive_running_max(per_arrival, "ingest_time", "_mx", F.lit(prev_max).cast("bigint"),
-                                       "_mark") as marked:
-                marks = marked.select("ingest_time", "_mark")
-                judged = rows.join(marks, "ingest_time")
-                counted = judged.where(F.col("_mark").isNull()
-                                       | (F.col("ev") >= F.col("_mark") - F.lit(LATENESS_ALLOWANCE_MICROS)))
-                fresh = (counted.groupBy(utc_hour_start("event_time").alias("window_start"), "ngram")
+            with exclusive_running_max(per_arrival, "ingest_time", "_mx", F.lit(largest).cast("bigint"), "_mark") as marked:
+                same = F.col("ingest_time") == F.lit(arrival).cast("timestamp")
+                marks = marked.select("ingest_time", F.when(same, F.lit(before).cast("bigint")).otherwise(F.col("_mark")).alias("_mark"))
+                newest, its_mark = marks.agg(F.max("ingest_time"), F.max_by("_mark", "ingest_time")).first()
+                if newest is not None and (arrival is None or newest >= arrival):
+                    arrival, before = newest, its_mark
+                largest = max((v for v in (largest, rows.agg(F.max("ev")).first()[0]) if v is not None), default=None)
+                fresh = (rows.join(marks, "ingest_time")
+                         .where(F.col("_mark").isNull() | (F.col("ev") >= F.col("_mark") - LATENESS_ALLOWANCE_MICROS))
+                         .groupBy(utc_hour_start("event_time").alias("window_start"), "ngram")
                          .agg(F.sum("occurrences").alias("occurrences"), F.count(F.lit(1)).alias("records")))
-                batch_max = rows.agg(F.max("ev")).first()[0]
-                seen = [v for v in (prev_max, batch_max) if v is not None]
-                new_max = max(seen) if seen else None
-                pending = (state.read(_PENDING_SCHEMA).unionByName(fresh)
-                           .groupBy("window_start", "ngram")
-                           .agg(F.sum("occurrences").alias("occurrences"), F.sum("records").alias("records")))
-                if new_max is not None:
-                    watermark = new_max - LATENESS_ALLOWANCE_MICROS
-                    closes = F.unix_micros("window_start") + F.lit(_HOUR_MICROS) <= F.lit(watermark)
-                else:
-                    closes = F.lit(False)
-                pending = pending.withColumn("_closed", closes).persist()
-                emitted.append(pending.where("_closed").drop("_closed"), batch_id)
-                state.commit(pending.where(~F.col("_closed")).drop("_closed"), batch_id,
-                             {"max_event_micros": new_max})
-                pending.unpersist()
+                ends = F.unix_micros("window_start") + F.lit(_HOUR_MICROS + LATENESS_ALLOWANCE_MICROS)
+                windows = (pending.unionByName(fresh).groupBy("window_start", "ngram")
+                           .agg(F.sum("occurrences").alias("occurrences"), F.sum("records").alias("records"))
+                           .withColumn("_closes", F.coalesce(ends <= F.lit(before).cast("bigint"), F.lit(False))).persist())
+                write_batch(windows.where("_closes").drop("_closes"), closed, batch_id)
+                write_batch(windows.where("not _closes").drop("_closes"), still_open, batch_id)
+                write_batch(spark.createDataFrame([(arrival, before, largest)], _PROGRESS), progress, batch_id)
+                windows.unpersist()
         finally:
             rows.unpersist()
 
     _for_each_new_record(feed, step, f"{out_dir}/_checkpoints/windows")
-    return emitted, state
-
-
-def windowed_counts_result(emitted: Changelog, state: BatchState) -> DataFrame:
-    """Emitted windows plus the windows still open: the result if the stream ended now."""
-    closed = emitted.read_all(_PENDING_SCHEMA).drop("_batch")
-    return closed.unionByName(state.read(_PENDING_SCHEMA))
+    return read_batches(spark, closed, _WINDOWS).drop("batch"), carried(None)[1]
 
 
 # ---------------------------------------------------------------- requests
@@ -269,7 +234,7 @@ def suggestions_stream(requests: DataFrame, best: DataFrame, out_dir: str) -> st
     return path
 
 
-def hourly_hit_rate_stream(requests: DataFrame, best: DataFrame, out_dir: str) -> Changelog:
+def hourly_hit_rate_stream(requests: DataFrame, best: DataFrame, out_dir: str) -> DataFrame:
     """Requests, answered requests and hits per UTC hour of request time; nothing is dropped as late."""
     words = best.groupBy("w1", "w2").agg(F.collect_list("word").alias("words"))
     reqs = (requests.where(F.col("typed_word").isNotNull())
@@ -284,10 +249,7 @@ def hourly_hit_rate_stream(requests: DataFrame, best: DataFrame, out_dir: str) -
               .agg(F.count(F.lit(1)).alias("requests"),
                    F.count(F.when(answered, True)).alias("answered"),
                    F.count(F.when(hit, True)).alias("hits")))
-    log = Changelog(requests.sparkSession, f"{out_dir}/hourly")
-    run_available(hourly.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.append(df, bid)),
-                  f"{out_dir}/_checkpoints/hourly")
-    return log
+    return _latest_updates(hourly, ["window_start"], f"{out_dir}/hourly", f"{out_dir}/_checkpoints/hourly")
 
 
 def best_for_serving(scored: DataFrame) -> DataFrame:

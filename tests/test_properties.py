@@ -12,7 +12,7 @@ from ngramkb.plans import knowledge_base as kb
 from ngramkb.plans.staged import run_staged
 from ngramkb.runtime import new_run_dir
 from ngramkb.sources import corpus, storage, tables
-from ngramkb.sources.snapshot import CountSnapshot
+from ngramkb.sources.batches import read_counts, write_counts
 
 
 def _records(spark, folder):
@@ -103,24 +103,15 @@ def test_snapshot_merge_is_idempotent_and_piecewise(spark):
     batch2 = spark.createDataFrame([("n e w", 5, 0)], "ngram string, r1 bigint, r2 bigint")
     both = batch1.unionByName(batch2)
 
-    s1 = CountSnapshot(spark, f"{new_run_dir(spark, 'snap')}/s")
-    s1.initialize(base)
-    s1.merge(batch1, "b1")
-    s1.merge(batch2, "b2")
-    once = sorted(tuple(r) for r in s1.merge(batch1, "b1").collect())
-
-    s2 = CountSnapshot(spark, f"{new_run_dir(spark, 'snap')}/s")
-    s2.initialize(base)
-    whole = sorted(tuple(r) for r in s2.merge(halves.count_by_half(both), "all").collect())
-    assert once == whole
+    pieces, at_once = (f"{new_run_dir(spark, 'snap')}/s" for _ in range(2))
+    write_counts(base, pieces)
+    for batch, name in ((batch1, "b1"), (batch2, "b2"), (batch1, "b1")):
+        write_counts(batch, pieces, name)
+    write_counts(base, at_once)
+    write_counts(both, at_once, "all")
+    whole = sorted(tuple(r) for r in read_counts(spark, at_once).collect())
+    assert sorted(tuple(r) for r in read_counts(spark, pieces).collect()) == whole
     assert ("n e w", 5, 3, False, True) in whole
-    # Compaction into a new base changes no row.
-    s1.compact()
-    assert sorted(tuple(r) for r in s1.read().collect()) == whole
-    # A merge that never committed leaves the current version as it was.
-    before = s2.current_version()
-    s2.read().write.parquet(f"{s2.root}/v{before + 1:06d}")
-    assert s2.current_version() == before
 
 
 def test_staged_flow_stops_at_first_failure(spark):

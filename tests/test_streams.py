@@ -46,13 +46,12 @@ def test_half_counts_exactly_once_across_files_and_restarts(spark):
     src = new_run_dir(spark, "feed_src")
     _write_feed(spark, src, FEED[:5], "part1")
     out = new_run_dir(spark, "feed_out")
-    snapshot = fs.half_counts_stream(_stream(spark, f"{src}/*"), out)
-    first = {r.ngram: (r.r1, r.r2) for r in fs.running_half_counts(snapshot).collect()}
+    first = {r.ngram: (r.r1, r.r2) for r in fs.half_counts_stream(_stream(spark, f"{src}/*"), out).collect()}
     assert first == {"a b c": (2, 3), "x y z": (5, 0), "a b d": (0, 1)}
     _write_feed(spark, src, FEED[5:], "part2")
     fs.half_counts_stream(_stream(spark, f"{src}/*"), out)      # restart on the same folders
-    fs.half_counts_stream(_stream(spark, f"{src}/*"), out)      # nothing new: nothing changes
-    final = {r.ngram: (r.r1, r.r2) for r in fs.running_half_counts(snapshot).collect()}
+    same = fs.half_counts_stream(_stream(spark, f"{src}/*"), out)      # nothing new: nothing changes
+    final = {r.ngram: (r.r1, r.r2) for r in same.collect()}
     assert final == {"a b c": (9, 3), "x y z": (6, 4), "a b d": (0, 1)}
 
 
@@ -61,24 +60,35 @@ def test_windowed_counts_drop_late_records(spark):
     _write_feed(spark, src, FEED[:8], "part1")
     _write_feed(spark, src, FEED[8:], "part2")
     out = new_run_dir(spark, "win_out")
-    emitted, state = fs.windowed_counts_stream(_stream(spark, f"{src}/*"), out)
+    emitted, pending = fs.windowed_counts_stream(_stream(spark, f"{src}/*"), out)
     rows = {(r.window_start.replace(tzinfo=None), r.ngram): (r.occurrences, r.records)
-            for r in fs.windowed_counts_result(emitted, state).collect()}
+            for r in emitted.unionByName(pending).collect()}
 
     def h(k):
         return (T0 + dt.timedelta(hours=k)).replace(tzinfo=None)
     assert rows == {(h(0), "a b c"): (5, 2), (h(0), "x y z"): (5, 1),
                     (h(5), "a b c"): (7, 1), (h(3), "x y z"): (1, 1)}
-    closed = {(r.window_start.replace(tzinfo=None), r.ngram) for r in emitted.read_all(fs._PENDING_SCHEMA).collect()}
+    closed = {(r.window_start.replace(tzinfo=None), r.ngram) for r in emitted.collect()}
     assert (h(0), "a b c") in closed and (h(5), "a b c") not in closed
 
 
+def test_windows_judge_equal_arrivals_in_two_files_alike(spark):
+    src = new_run_dir(spark, "tie_src")
+    # Feed rows made up for the test; the last record arrives with the one before it, so that one does not make it late.
+    _write_feed(spark, src, [(0, 0, "s", 0, "a b c\t2000\t1"), (1, 600, "s", 1, "a b c\t2000\t2")], "part1")
+    out = new_run_dir(spark, "tie_out")
+    fs.windowed_counts_stream(_stream(spark, f"{src}/*"), out)
+    _write_feed(spark, src, [(1, 10, "s", 2, "a b c\t2000\t4"), (2, 20, "s", 3, "a b c\t2000\t8")], "part2")
+    closed, pending = fs.windowed_counts_stream(_stream(spark, f"{src}/*"), out)
+    assert sorted((r.occurrences, r.records) for r in closed.unionByName(pending).collect()) == [(2, 1), (5, 2)]
+
+
 def test_dedup_keeps_first_delivery(spark):
     src = new_run_dir(spark, "dedup_src")
     _write_feed(spark, src, FEED, "all")
     log = fs.dedup_feed(_stream(spark, f"{src}/*"), new_run_dir(spark, "dedup_out"))
     rows = {(r.source, r.row_id): (r.deliveries, r.first_ingest) for r in
-            log.read_latest(["source", "row_id"]).collect()}
+            log.collect()}
     assert len(rows) == 9
     assert rows[("s1", 1)][0] == 2 and rows[("s1", 2)][0] == 2
     assert rows[("s1", 1)][1].replace(tzinfo=None) == _t(1).replace(tzinfo=None)
@@ -105,11 +115,11 @@ def test_stream_resumes_after_a_crash_before_the_batch_was_recorded(spark, tmp_p
 
     def run():
         feed = spark.readStream.schema(schema).parquet(str(tmp_path / "feed"))
-        return fs.running_half_counts(fs.half_counts_stream(feed, str(tmp_path / "out"))).collect()
+        return fs.half_counts_stream(feed, str(tmp_path / "out")).collect()
 
     deliver(0)
     assert [tuple(r) for r in run()] == [("a b c", 5, 0)]
-    commits = tmp_path / "out" / "_checkpoints" / "half_counts" / "commits"
+    commits = tmp_path / "out" / "_checkpoints" / "feed" / "commits"
     last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
     last.unlink()
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
