@@ -28,6 +28,9 @@ _GNU_WORDINGS = (
     "under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License, "
     "or (at your option) any later version",
     "under the terms of the {name} version {version} as published by the Free Software Foundation",
+    "{name} v{version}",
+    "{short}v{version} or later",
+    "under the {short}v{version}",
 )
 _SPDX = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0",
          "MPL-2.0", "CC0-1.0")
@@ -39,17 +42,24 @@ _CREATIVE = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC
 TEMPLATES = (
     ("Apache-2.0", "under the Apache License, Version 2.0"),
     ("Apache-2.0", "under the Apache 2.0 License"),
+    ("Apache-2.0", "Apache License 2.0"),
     ("MIT", "under the MIT License"),
+    ("MIT", "MIT licensed"),
     ("MIT", "under the terms of the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("BSD", "under the BSD License"),
+    ("BSD", "2-clause BSD license"),
+    ("BSD", "3-clause BSD license"),
+    ("ISC", "under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     ("MPL-2.0", "under the Mozilla Public License, version 2.0"),
     ("CC0-1.0", "under the Creative Commons CC0 1.0 Universal"),
     ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
     ("reserved", "All rights reserved"),
-    *((f"{short}-{version if '.' in version else version + '.0'}", wording.format(name=name, version=version))
+    *((f"{short}-{version if '.' in version else version + '.0'}", wording.format(short=short, name=name, version=version))
       for short, name, versions in _GNU for version in versions for wording in _GNU_WORDINGS),
     *((f"CC-{short}-{version}", wording) for short, name in _CREATIVE for version in ("3.0", "4.0") for wording in (
         f"licensed under CC {short} {version}",
