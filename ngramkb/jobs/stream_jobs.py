@@ -1,9 +1,10 @@
 """Streaming jobs run to the end of what has arrived, returning their final tables.
 
 The feed (``line_feed``) and the requests (``prediction_requests``) are read
-with ``readStream`` from the tables folder, one file per micro-batch; each job
-writes to a new run folder with its own checkpoint and returns what its
-exactly-once sinks hold once the stream has caught up.
+with ``readStream`` from the tables folder. A table may be one file or a folder
+of part files, which are in no order of arrival, so all that has arrived makes
+one micro-batch. Each job writes to a new run folder with its own checkpoint and
+returns what its exactly-once sinks hold once the stream has caught up.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ FROM outcome GROUP BY window_start"""
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fs.parquet_stream(spark, tables_dir, fs.FEED_SCHEMA, glob="line_feed.parquet", files_per_trigger=1)
+    return fs.table_stream(spark, tables.table_path(tables_dir, "line_feed"), fs.FEED_SCHEMA)
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,8 +103,8 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_quarantine_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid feed lines appended as typed records, bad lines to a quarantine, from the stream."""
     records, quarantine = fs.quarantine_feed(_feed(spark, tables_dir), new_run_dir(spark, "stream_quarantine"))
-    good = spark.read.parquet(records).withColumn("reason", F.lit(None).cast("string"))
-    bad = spark.read.parquet(quarantine)
+    good = fs.appended(spark, records, fs.RECORD_SCHEMA).withColumn("reason", F.lit(None).cast("string"))
+    bad = fs.appended(spark, quarantine, fs.QUARANTINE_SCHEMA)
     nulls = [F.lit(None).cast(t).alias(c) for c, t in
              [("ngram", "string"), ("year", "int"), ("occurrences", "bigint"), ("pages", "bigint"), ("books", "bigint")]]
     bad = bad.select("ingest_time", "source", "row_id", *nulls, "reason")

@@ -27,10 +27,15 @@ from ngramkb.operators.feed import validate_feed_lines
 from ngramkb.operators.halves import split_by_parity
 from ngramkb.operators.ordering import exclusive_running_max
 from ngramkb.operators.prediction import best_continuations, request_contexts
+from ngramkb.sources import storage
 from ngramkb.sources.batches import read_batches, read_counts, write_batch, write_counts
 
 FEED_SCHEMA = "ingest_time timestamp, event_time timestamp, source string, row_id bigint, line string"
 REQUEST_SCHEMA = "request_id bigint, request_time timestamp, context string, typed_word string"
+# The tables that the file sinks append to.
+RECORD_SCHEMA = ("ingest_time timestamp, source string, row_id bigint, ngram string, year int, occurrences bigint, "
+                 "pages bigint, books bigint")
+QUARANTINE_SCHEMA = "ingest_time timestamp, source string, row_id bigint, reason string"
 # Records whose event time is more than this before the running maximum are late.
 LATENESS_ALLOWANCE_MICROS = 2 * 3_600_000_000
 _HOUR_MICROS = 3_600_000_000
@@ -47,6 +52,17 @@ def parquet_stream(spark: SparkSession, folder: str, schema: str, glob: str | No
     return reader.load(folder)
 
 
+def table_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, a single file or a folder of part files, as a stream."""
+    # A stream takes a plain path for a folder; as a pattern it matches a file too.
+    return parquet_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
+
+
+def appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has appended to the table at ``path``; no rows if nothing arrived."""
+    return spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def run_available(writer, checkpoint: str) -> None:
     """Process everything available now, in micro-batches, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ngramkb.functions.fields import strict_long
+from ngramkb.jobs import stream_jobs
 from ngramkb.runtime import new_run_dir
 from ngramkb.streaming import feed_streams as fs
 
@@ -35,7 +36,7 @@ FEED = [
 
 def _write_feed(spark, folder, rows, name):
     data = [(_t(i), None if e is None else _t(e), s, r, line) for i, e, s, r, line in rows]
-    spark.createDataFrame(data, fs.FEED_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
+    spark.createDataFrame(data, fs.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
 
 
 def _stream(spark, folder):
@@ -104,6 +105,23 @@ def test_quarantine_keeps_every_row_once(spark):
     assert good.where(F.col("ngram").isNull()).count() == 0
 
 
+def test_feed_table_in_part_files_is_read_whole(spark):
+    folder = new_run_dir(spark, "feed_table")
+    # The part that arrived last is written first.
+    for rows in (FEED[7:], FEED[:7]):
+        _write_feed(spark, folder, rows, "line_feed.parquet")
+    rows = stream_jobs.stream_quarantine_feed(spark, folder).collect()
+    assert len(rows) == len(FEED) and sorted(r.reason for r in rows if r.reason) == ["bad_count", "null_line"]
+    counts = {r.ngram: (r.r1, r.r2) for r in stream_jobs.stream_half_counts(spark, folder).collect()}
+    assert counts == {"a b c": (9, 3), "x y z": (6, 4), "a b d": (0, 1)}
+    windows = stream_jobs.stream_windowed_counts(spark, folder).collect()
+    assert sorted((r.ngram, r.occurrences) for r in windows) == [("a b c", 5), ("a b c", 7), ("x y z", 1), ("x y z", 5)]
+
+
+def test_stream_without_arrivals_gives_no_rows(spark):
+    assert fs.appended(spark, new_run_dir(spark, "nothing"), fs.RECORD_SCHEMA).count() == 0
+
+
 def test_stream_resumes_after_a_crash_before_the_batch_was_recorded(spark, tmp_path):
     """The last batch's output is stored but not its commit record: a restart replays it and counts it once."""
     schema = "ingest_time timestamp, event_time timestamp, source string, row_id bigint, line string"
