@@ -96,8 +96,7 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fs.parquet_stream(spark, tables_dir, fs.REQUEST_SCHEMA, glob="prediction_requests.parquet",
-                             files_per_trigger=1)
+    return fs.table_stream(spark, tables.table_path(tables_dir, "prediction_requests"), fs.REQUEST_SCHEMA)
 
 
 def stream_quarantine_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +148,7 @@ def stream_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggestions for requests as they arrive, from the published knowledge base."""
     run = new_run_dir(spark, "stream_suggestions")
     path = fs.suggestions_stream(_requests(spark, tables_dir), _serving_table(spark, tables_dir, run), run)
-    return spark.read.parquet(path)
+    return fs.appended(spark, path, fs.SUGGESTION_SCHEMA)
 
 
 def stream_hourly_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

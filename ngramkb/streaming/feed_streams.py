@@ -36,6 +36,7 @@ REQUEST_SCHEMA = "request_id bigint, request_time timestamp, context string, typ
 RECORD_SCHEMA = ("ingest_time timestamp, source string, row_id bigint, ngram string, year int, occurrences bigint, "
                  "pages bigint, books bigint")
 QUARANTINE_SCHEMA = "ingest_time timestamp, source string, row_id bigint, reason string"
+SUGGESTION_SCHEMA = "request_id bigint, rank int, word string, ngram string, p double"
 # Records whose event time is more than this before the running maximum are late.
 LATENESS_ALLOWANCE_MICROS = 2 * 3_600_000_000
 _HOUR_MICROS = 3_600_000_000

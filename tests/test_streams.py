@@ -118,6 +118,19 @@ def test_feed_table_in_part_files_is_read_whole(spark):
     assert sorted((r.ngram, r.occurrences) for r in windows) == [("a b c", 5), ("a b c", 7), ("x y z", 1), ("x y z", 5)]
 
 
+def test_request_table_in_part_files_is_read_whole(spark):
+    folder = new_run_dir(spark, "request_table")
+    # Requests and corpus lines made up for the test.
+    for i in range(2):
+        (spark.createDataFrame([(i, _t(i), " a  b", "c")], fs.REQUEST_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{folder}/prediction_requests.parquet"))
+    spark.createDataFrame([(0, "a b c\t2000\t2\t1\t1"), (1, "a b c\t2000\t3\t1\t1")], "row_id bigint, line string").write.parquet(
+        f"{folder}/ngram_lines.parquet")
+    found = stream_jobs.stream_suggestions(spark, folder).collect()
+    assert sorted((r.request_id, r.rank, r.word) for r in found) == [(0, 1, "c"), (1, 1, "c")]
+    assert [(r.requests, r.hits) for r in stream_jobs.stream_hourly_hit_rate(spark, folder).collect()] == [(2, 2)]
+
+
 def test_stream_without_arrivals_gives_no_rows(spark):
     assert fs.appended(spark, new_run_dir(spark, "nothing"), fs.RECORD_SCHEMA).count() == 0
 
