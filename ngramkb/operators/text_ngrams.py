@@ -8,6 +8,8 @@ joined by single spaces. Null or short texts give nothing.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,21 @@ from ngramkb.operators.halves import count_by_half, split_by_parity
 from ngramkb.runtime import spread
 
 
+# Characters of text whose n-grams one task counts, so its memory does not grow with the table.
+CHARS_PER_TASK = 4_000_000
+
+
+def gathered_by_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id_col, text_col)`` with all rows of an id in one task and a bounded volume of text in each.
+
+    What is then counted per id needs no further shuffle, and text is several
+    times smaller than its n-grams.
+    """
+    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(chars / CHARS_PER_TASK))
+    return docs.select(id_col, text_col).repartition(tasks, id_col)
+
+
 def explode_ngrams(df: DataFrame, words_col: str, n: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(*keep, ngram)``: one row per n consecutive words of the array column ``words_col``.
 
@@ -35,8 +52,11 @@ def explode_ngrams(df: DataFrame, words_col: str, n: int, keep: tuple[str, ...]
 
 def ngram_occurrences(docs: DataFrame, id_col: str, text_col: str, n: int = 3) -> DataFrame:
     """``(row_id, ngram)``: one row per n-gram occurrence, keyed by the text's id."""
-    tokens = spread(docs.select(id_col, text_col)).select(
-        F.col(id_col).alias("row_id"), words(text_col).alias("_words"))
+    return _ngrams_of_rows(spread(docs.select(id_col, text_col)), id_col, text_col, n)
+
+
+def _ngrams_of_rows(docs: DataFrame, id_col: str, text_col: str, n: int) -> DataFrame:
+    tokens = docs.select(F.col(id_col).alias("row_id"), words(text_col).alias("_words"))
     return explode_ngrams(tokens, "_words", n, keep=("row_id",))
 
 
@@ -46,7 +66,7 @@ def ngram_records_from_text(docs: DataFrame, id_col: str, text_col: str, n: int
     ``(row_id, ngram, year, occurrences, pages, books)`` with ``row_id`` the
     text's id and ``year``, ``pages``, ``books`` null.
     """
-    return (ngram_occurrences(docs, id_col, text_col, n)
+    return (_ngrams_of_rows(gathered_by_id(docs, id_col, text_col), id_col, text_col, n)
             .groupBy("row_id", "ngram")
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .select("row_id", "ngram",
@@ -68,7 +88,7 @@ def text_half_counts(docs: DataFrame, id_col: str, text_col: str, n: int = 3) ->
 
 def word_frequencies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(word, occurrences, pages)``: occurrences over all texts and texts containing it."""
-    per_text = (spread(docs.select(id_col, text_col))
+    per_text = (gathered_by_id(docs, id_col, text_col)
                 .select(F.col(id_col).alias("_id"), F.explode(words(text_col)).alias("word"))
                 .groupBy("word", "_id").agg(F.count(F.lit(1)).alias("n")))
     return per_text.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("pages"))

@@ -38,3 +38,15 @@ def test_suggestions_use_trimmed_two_word_contexts(spark):
         "request_id bigint, context string, typed_word string")
     got = sorted((r.request_id, r.rank, r.word) for r in prediction.predict_next_words(requests, scored).collect())
     assert got == [(1, 1, "x"), (1, 2, "y"), (1, 3, "v"), (5, 1, "x"), (5, 2, "y"), (5, 3, "v")]
+
+
+def test_texts_are_counted_in_tasks_of_bounded_volume(spark, monkeypatch):
+    monkeypatch.setattr(text_ngrams, "CHARS_PER_TASK", 100)
+    # Made-up pages; one comes in two rows.
+    pages = spark.createDataFrame([(i, f"a b c a b c{i}") for i in range(200)] + [(7, "a b c"), (8, None)], "id bigint, text string")
+    found = text_ngrams.ngram_records_from_text(pages, "id", "text")
+    assert found.rdd.getNumPartitions() >= 24
+    counts = {(r.row_id, r.ngram): r.occurrences for r in found.collect()}
+    assert len(counts) == 800 and counts[7, "a b c"] == 2 and counts[8, "a b c"] == 1
+    words = {r.word: (r.occurrences, r.pages) for r in text_ngrams.word_frequencies(pages, "id", "text").collect()}
+    assert words["a"] == (401, 200) and words["c7"] == (1, 1)
