@@ -3,11 +3,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ngramkb.operators import text_ngrams
 from ngramkb.plans import knowledge_base as kb
-from ngramkb.runtime import new_run_dir
+from ngramkb.runtime import bounded_broadcast, new_run_dir
 from ngramkb.sources import tables
 
 # Trigram occurrences of a text table {src}(id, text) in DuckDB, with words
@@ -76,9 +77,14 @@ SELECT word, count(*) AS occurrences, count(DISTINCT page_id) AS pages FROM w GR
 
 
 def _text_knowledge_base(docs: DataFrame, id_col: str, run_dir: str, n: int) -> DataFrame:
-    counts = text_ngrams.text_half_counts(docs, id_col, "text", n)
-    est = kb.estimate_from_counts(counts, run_dir)
-    return kb.publish(est.scored, run_dir, context_size=n - 1)
+    # Kept rather than stored, as a table read back would lose the order of its partitions.
+    counts = text_ngrams.text_half_counts(docs, id_col, "text", n).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        est = kb.estimate_from_counts(counts, run_dir, store_counts=False)
+        placed = bounded_broadcast(est.classes) is not None  # else scoring shuffles the n-grams
+        return kb.publish(est.scored, run_dir, context_size=n - 1, placed=placed)
+    finally:
+        counts.unpersist()
 
 
 def knowledge_base_from_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

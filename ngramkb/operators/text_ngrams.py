@@ -9,18 +9,23 @@ joined by single spaces. Null or short texts give nothing.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ngramkb.functions.words import words
-from ngramkb.operators.halves import count_by_half, split_by_parity
 from ngramkb.runtime import spread
 
-
 # Characters of text whose n-grams one task counts, so its memory does not grow with the table.
 CHARS_PER_TASK = 4_000_000
 
+# Bytes of text whose n-grams are counted together before they are shuffled.
+BYTES_TOGETHER = 8 << 20
+
 
 def gathered_by_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id_col, text_col)`` with all rows of an id in one task and a bounded volume of text in each.
@@ -76,14 +81,51 @@ def ngram_records_from_text(docs: DataFrame, id_col: str, text_col: str, n: int
                     F.lit(None).cast("bigint").alias("books")))
 
 
+def _counted_together(n: int):
+    """N-grams of some texts at a time, each once with its counts, in order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(whole["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            start = 0
+            while start < whole.num_rows:
+                done = ends[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(ends, done + BYTES_TOGETHER, "right")))
+                yield from _counts(whole.slice(start, end - start), n).to_batches()
+                start = end
+    return run
+
+
+def _counts(texts: pa.RecordBatch, n: int) -> pa.Table:
+    pieces = pc.ascii_split_whitespace(texts["text"])
+    tokens, of = pc.list_flatten(pieces), pc.list_parent_indices(pieces)
+    word = pc.greater(pc.binary_length(tokens), 0)  # whitespace at an end gives an empty piece
+    tokens, of = tokens.filter(word), of.filter(word)
+    size = max(len(tokens) - n + 1, 0)
+    inside = pc.equal(of.slice(0, size), of.slice(n - 1, size))
+    ngram = pc.binary_join_element_wise(*(tokens.slice(k, size).filter(inside) for k in range(n)), " ")
+    odd = texts["odd"].take(of.slice(0, size).filter(inside))
+    found = pa.table({"ngram": ngram, "r1": pc.invert(odd).cast(pa.int64()), "r2": odd.cast(pa.int64())})
+    found = found.group_by("ngram").aggregate([("r1", "sum"), ("r2", "sum")]).sort_by("ngram")
+    return found.select(["ngram", "r1_sum", "r2_sum"]).rename_columns(["ngram", "r1", "r2"])
+
+
 def text_half_counts(docs: DataFrame, id_col: str, text_col: str, n: int = 3) -> DataFrame:
     """``(ngram, r1, r2)`` straight from text, split by the parity of the text id.
 
     Equal to counting :func:`ngram_records_from_text` by half, without the
-    per-text grouping: occurrences are summed map-side per n-gram.
+    per-text grouping. Partitions follow each other in the order of the
+    n-grams' contexts (the first two words, or one of a bigram), so listing
+    n-grams by context needs no second shuffle. Neighbouring texts are counted
+    together first: a hot n-gram sends few rows, and rows that are shuffled in
+    order compress to a fraction.
     """
-    occ = ngram_occurrences(docs, id_col, text_col, n).withColumn("occurrences", F.lit(1).cast("bigint"))
-    return count_by_half(split_by_parity(occ))
+    odd = F.coalesce(F.col(id_col) % 2 == 1, F.lit(False))
+    local = (spread(docs.select(odd.alias("odd"), F.col(text_col).alias("text")))
+             .mapInArrow(_counted_together(n), "ngram string, r1 bigint, r2 bigint"))
+    # Single spaces join the words, so no regular expression is needed to cut them.
+    context = [F.substring_index("ngram", " ", 1), F.substring_index(F.substring_index("ngram", " ", 2), " ", -1)][:n - 1]
+    return (local.repartitionByRange(*(context or ["ngram"])).groupBy(*context, "ngram")
+            .agg(F.sum("r1").alias("r1"), F.sum("r2").alias("r2")).select("ngram", "r1", "r2"))
 
 
 def word_frequencies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -88,9 +88,9 @@ def stage_line(df: DataFrame, kind: str) -> Column:
     raise ValueError(f"unknown stage kind {kind!r}; expected one of {STAGE_KINDS}")
 
 
-def write_lines(lines: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def write_lines(lines: DataFrame, path: str, partition_by: tuple[str, ...] = (), compression: str = "none") -> None:
     """Write a one-column DataFrame of text lines; fails if ``path`` exists."""
-    writer = lines.write.mode("errorifexists").option("lineSep", "\n")
+    writer = lines.write.mode("errorifexists").option("lineSep", "\n").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)

@@ -27,6 +27,25 @@ def test_repeated_ngrams_in_one_text_are_counted(spark):
     assert got == [("a a a", 3)]
 
 
+def test_counted_ngrams_lie_in_the_order_of_their_contexts(spark):
+    # Words made up for the test; one has a control character, which sorts before a space.
+    texts = [(k, " ".join(f"{'cab'[(k + i) % 3]}{(i * k) % 17}" for i in range(60)) + " a a\x01 a a b") for k in range(-20, 20)]
+    docs = spark.createDataFrame([*texts, (None, "a b c d")], "id bigint, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = text_ngrams.text_half_counts(docs, "id", "text", 3).rdd.glom().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    contexts = [{tuple(ngram.split(" ")[:2]) for ngram, *_ in part} for part in rows if part]
+    assert len(contexts) > 1 and all(max(low) < min(high) for low, high in zip(contexts, contexts[1:]))
+    expected = {}
+    for k, text in [*texts, (None, "a b c d")]:
+        w = text.split(" ")
+        for i in range(len(w) - 2):
+            expected.setdefault(" ".join(w[i:i + 3]), [0, 0])[k is not None and k > 0 and k % 2] += 1
+    assert {ngram: [r1, r2] for part in rows for ngram, r1, r2 in part} == expected
+
+
 def test_suggestions_use_trimmed_two_word_contexts(spark):
     # Scored n-grams and requests made up for the test.
     scored = spark.createDataFrame(
