@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import glob
+import time
+
 from ngramkb.operators import prediction, text_ngrams
+from ngramkb.runtime import new_run_dir, stored
 
 
 def test_words_split_only_at_ascii_whitespace(spark):
@@ -46,6 +50,20 @@ def test_counted_ngrams_lie_in_the_order_of_their_contexts(spark):
     assert {ngram: [r1, r2] for part in rows for ngram, r1, r2 in part} == expected
 
 
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[str]:
+        return {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    before = files()
+    table = stored(spark.range(1000).repartition(3, "id"), new_run_dir(spark, "test-stored"))
+    end = time.time() + 20  # they are removed in the background
+    while (left := files() - before) and time.time() < end:
+        time.sleep(0.1)
+    assert not left and table.count() == 1000
+
+
 def test_suggestions_use_trimmed_two_word_contexts(spark):
     # Scored n-grams and requests made up for the test.
     scored = spark.createDataFrame(
