@@ -6,7 +6,8 @@ records -> half counts (stored) -> class table (stored, size-checked broadcast)
 Two corpus-sized shuffles remain: the count (on ``ngram``, with map-side
 partial sums) and the global sort (range partitioning). The class table is a
 few hundred to a few thousand rows and joins by broadcast, so n-grams are never
-shuffled by class, whose singleton class holds most of them.
+shuffled by class, whose singleton class holds most of them. Counts of n-grams
+cut from text already lie in the order of their contexts and need only the first.
 """
 
 from __future__ import annotations
