@@ -82,7 +82,7 @@ def _text_knowledge_base(docs: DataFrame, id_col: str, run_dir: str, n: int) ->
     try:
         est = kb.estimate_from_counts(counts, run_dir, store_counts=False)
         placed = bounded_broadcast(est.classes) is not None  # else scoring shuffles the n-grams
-        return kb.publish(est.scored, run_dir, context_size=n - 1, placed=placed)
+        return kb.publish(est.scored, run_dir, context_size=n - 1, placed=placed, compression="gzip")
     finally:
         counts.unpersist()
 

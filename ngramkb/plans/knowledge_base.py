@@ -55,15 +55,17 @@ def estimate_from_records(records: DataFrame, run_dir: str) -> Estimate:
 
 def publish(scored: DataFrame, out_dir: str, *, tie_breakers: tuple[str, ...] = (),
             keep: tuple[str, ...] = (), context_size: int = 2,
-            text_name: str = "knowledge_base", table_name: str = "ordered", placed: bool = False) -> DataFrame:
+            text_name: str = "knowledge_base", table_name: str = "ordered", placed: bool = False,
+            compression: str = "none") -> DataFrame:
     """Order scored n-grams by context and publish them.
 
-    Writes ``ngram TAB p_text`` lines (gzip) to ``out_dir/text_name`` (part files in
+    Writes ``ngram TAB p_text`` lines to ``out_dir/text_name`` (part files in
     name order are in position order) and the positioned rows
     ``(position, *keep, ngram, w1, w2, p, p_text)`` as Parquet to
     ``out_dir/table_name``; returns the latter. Fails if either exists.
     ``context_size`` is the number of leading words that form the context.
-    ``placed`` says that partitions follow each other in the order of contexts.
+    ``placed`` says that partitions follow each other in the order of contexts;
+    ``compression`` is that of the text lines, such as ``gzip``.
     """
     text_path, table_path = f"{out_dir}/{text_name}", f"{out_dir}/{table_name}"
     for path in (text_path, table_path):
@@ -73,7 +75,7 @@ def publish(scored: DataFrame, out_dir: str, *, tie_breakers: tuple[str, ...] =
     with numbered(rows, context_order(*tie_breakers, context_size=context_size), placed=placed) as ordered:
         # The text of p is made after the sort, so the shuffle carries only the double.
         ordered = format_probability(ordered)
-        write_lines(ordered.select(F.concat_ws("\t", "ngram", "p_text").alias("value")), text_path, compression="gzip")
+        write_lines(ordered.select(F.concat_ws("\t", "ngram", "p_text").alias("value")), text_path, compression=compression)
         ordered.write.mode("errorifexists").option("compression", "zstd").parquet(table_path)
     return scored.sparkSession.read.parquet(table_path)
 
