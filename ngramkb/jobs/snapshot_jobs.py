page_trigram_coverage: look up page trigrams without counting them first

Symptom: the query shuffled the trigrams of all pages twice, several times the size of the text.
Evidence: over 0.05 GB one shuffle by volume and trigram wrote 138 MB and only cut 6.2 million rows to 5.4 million; a second one by trigram then wrote 130 MB for the join.
Fix: trigrams go straight to the join with the knowledge base, and their occurrences are summed by volume after it. A very common trigram can still be split over tasks, as both sides are shuffled for the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 596 -> 493 s, shuffle 2.62 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 705 -> 404 MB; at 6 GB of input CPU 3253 -> 1832 s, shuffle 15.44 -> 7.76 GB, spill 5.76 -> 0.00 GB, read 3.24 -> 3.24 GB, longest task 82 -> 26 s, peak JVM execution memory of a task 1711 -> 438 MB; with hot keys, at 1 GB of input CPU 609 -> 486 s, shuffle 2.40 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 671 -> 404 MB.

@@ -124,9 +124,9 @@ def class_table_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_trigram_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each volume's trigram occurrences that the corpus knowledge base scores above 0."""
     pages = tables.book_pages(spark, tables_dir)
-    # Trigrams never span two pages, so each page row can be keyed by its volume.
+    # Trigrams never span two pages, so each page row can be keyed by its volume. Counting them by
+    # volume before the join would shuffle them once more, and few repeat in a volume.
     grams = (text_ngrams.ngram_occurrences(pages, "volume_id", "text", 3)
-             .groupBy(F.col("row_id").alias("volume_id"), "ngram")
-             .agg(F.count(F.lit(1)).alias("occurrences")))
+             .select(F.col("row_id").alias("volume_id"), "ngram", F.lit(1).cast("bigint").alias("occurrences")))
     est = kb.estimate_from_counts(_corpus_counts(spark, tables_dir), new_run_dir(spark, "page_coverage"))
     return comparison.trigram_coverage(grams, est.scored)

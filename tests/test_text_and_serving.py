@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import time
 
+from ngramkb.jobs import snapshot_jobs
 from ngramkb.operators import prediction, text_ngrams
 from ngramkb.runtime import new_run_dir, stored
 
@@ -50,6 +51,20 @@ def test_counted_ngrams_lie_in_the_order_of_their_contexts(spark):
     assert {ngram: [r1, r2] for part in rows for ngram, r1, r2 in part} == expected
 
 
+def test_page_trigrams_are_not_shuffled_before_they_are_looked_up(spark, tmp_path):
+    # Pages and corpus lines made up for the test: a repeated page, one of no volume, a very common trigram, odd texts.
+    pages = [(1, 7, "a b c a b c"), (1, 7, "a b c a b c"), (2, 7, "a b c " * 50), (3, None, "x y z a b c"), (4, 8, None),
+             (5, 8, "a b"), (6, 9, "x y z"), (7, 10, "only new words")]
+    lines = [(1, "a b c\t1990\t3\t1\t1"), (2, "a b c\t1990\t2\t1\t1"), (3, "x y z\t1990\t1\t1\t1")]
+    spark.createDataFrame(pages, "page_id bigint, volume_id bigint, text string").write.parquet(f"{tmp_path}/book_pages.parquet")
+    spark.createDataFrame(lines, "row_id bigint, line string").write.parquet(f"{tmp_path}/ngram_lines.parquet")
+    found = snapshot_jobs.page_trigram_coverage(spark, str(tmp_path))
+    # So small a knowledge base is broadcast; what is left to shuffle is the sums of the volumes.
+    assert found._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(") == 1
+    assert {(r.volume_id, r.trigrams, r.known, r.positive) for r in found.collect()} == {
+        (7, 156, 54, 54), (None, 4, 2, 1), (9, 1, 1, 0), (10, 1, 0, 0)}
+
+
 def test_a_stored_table_leaves_no_shuffle_files(spark):
     folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
 
