@@ -51,6 +51,21 @@ def test_counted_ngrams_lie_in_the_order_of_their_contexts(spark):
     assert {ngram: [r1, r2] for part in rows for ngram, r1, r2 in part} == expected
 
 
+def test_ranges_of_contexts_are_found_without_cutting_all_ngrams(spark, monkeypatch):
+    # Texts made up for the test: many words, one very common context, bytes that are no UTF-8, texts without n-grams.
+    monkeypatch.setattr(text_ngrams, "NGRAMS_PER_TASK", 500)
+    texts = [" ".join(f"w{(k * i) % 211} the end" for i in range(40)) for k in range(50)] + [None, "", "two words"]
+    docs = (spark.createDataFrame([*enumerate(texts)], "id bigint, text string")
+            .unionByName(spark.sql("SELECT 99L AS id, CAST(X'FF2061206220FE' AS STRING) AS text")))
+    for n in (1, 2, 3):
+        counts = text_ngrams.text_half_counts(docs, "id", "text", n)
+        assert "rangepartitioning" not in counts._jdf.queryExecution().executedPlan().toString()
+        parts = [sum(r.r1 + r.r2 for r in part) for part in counts.select("r1", "r2").rdd.glom().collect()]
+        assert sum(parts) == 50 * (121 - n) + (3 - n if n < 3 else 0) + 5 - n and len(parts) > 4
+    none = text_ngrams.text_half_counts(docs.where("id IN (50, 51)"), "id", "text", 3)
+    assert none.count() == 0
+
+
 def test_page_trigrams_are_not_shuffled_before_they_are_looked_up(spark, tmp_path):
     # Pages and corpus lines made up for the test: a repeated page, one of no volume, a very common trigram, odd texts.
     pages = [(1, 7, "a b c a b c"), (1, 7, "a b c a b c"), (2, 7, "a b c " * 50), (3, None, "x y z a b c"), (4, 8, None),
